@@ -11,6 +11,7 @@ import datetime as _dt
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerflow.functions.calendar import day_of_step, file_day, file_source
 from ledgerflow.functions.money import cents
@@ -254,7 +255,7 @@ def late_rows(lines: DataFrame) -> DataFrame:
 GOOD_NAME = r"^[CM][0-9]{1,19}$"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def repair_names(names: pd.Series) -> pd.Series:
     """Compatibility-normalize (NFKC), trim and upper-case; keep only well-formed results."""
     import re
