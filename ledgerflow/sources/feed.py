@@ -95,3 +95,29 @@ def read_raw_zone(spark: SparkSession, root: str, days=None) -> DataFrame:
     if days is not None:
         df = df.where(F.col("DAY").isin([int(d) for d in days]))
     return df.select("DAY", "FILE_NAME", "LINE_NO", *RAW_FIELDS)
+
+
+def read_day(spark: SparkSession, root: str, day: int, infer: bool = True) -> DataFrame:
+    """Read day ``day`` under a store root, in either layout.
+
+    A raw zone written by ``land_raw`` holds the day as a ``DAY={day}`` folder; a
+    plain landing folder holds files named like ``..._day{DD}.csv``. With ``infer``
+    the day's files are typed by inference, as one load of that day would type them.
+    A day with no file raises ``FileNotFoundError``.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(conf)
+    zone = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/DAY={int(day)}")
+    if fs.exists(zone):
+        df = read_raw_zone(spark, root, [day]).select(*RAW_FIELDS)
+        if not infer:
+            return df
+        return spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "true").csv(
+            f"{root.rstrip('/')}/DAY={int(day)}"
+        ).select(*RAW_FIELDS)
+    pattern = f"{root.rstrip('/')}/*day{int(day):02d}.csv"
+    if not fs.globStatus(jvm.org.apache.hadoop.fs.Path(pattern)):
+        raise FileNotFoundError(f"no file for day {day} under {root}")
+    return read_transactions(spark, pattern, infer=infer)
