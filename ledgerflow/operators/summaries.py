@@ -249,16 +249,66 @@ def daily_restatement(fact_with_lineage: DataFrame) -> DataFrame:
     )
 
 
-def exact_amount_quartiles(fact: DataFrame) -> DataFrame:
-    """Exact Q1, median and Q3 of finite amounts per non-NULL type (linear interpolation).
+def _amount_bucket(amount: Column) -> Column:
+    """A coarse order-preserving bucket of an amount: 100 buckets per decade, sign-aware."""
+    mag = F.floor(F.log10(F.abs(amount)) * F.lit(100)).cast("bigint") + F.lit(1_000_000)
+    return F.when(amount > 0, mag).when(amount < 0, -mag).otherwise(F.lit(0))
+
+
+def exact_quantiles(rows: DataFrame, group: str, value: str, probs) -> DataFrame:
+    """Exact linearly interpolated quantiles of ``value`` per ``group`` (position p * (N - 1)).
 
-    ``percentile`` keeps each group's values in an aggregation buffer; for a group
-    holding a third of all rows use ``approx_amount_quantiles`` instead, which keeps
-    a bounded sketch.
+    No task holds a whole group's values. Values are counted per (group, value),
+    those counts are summed per coarse value bucket, and a window over the buckets
+    (a few thousand per group) gives each bucket's first rank. Only the buckets
+    holding a wanted rank are then ordered value by value.
     """
+    probs = list(probs)
+    per_value = rows.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c")).withColumn("_b", _amount_bucket(F.col(value)))
+    per_bucket = per_value.groupBy(group, "_b").agg(F.sum("_c").alias("_bc"))
+    before = Window.partitionBy(group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = per_bucket.withColumn("_off", F.coalesce(F.sum("_bc").over(before), F.lit(0)))
+    sizes = per_bucket.groupBy(group).agg(F.sum("_bc").alias("N"))
+    wanted = F.array(
+        *[
+            F.struct(F.lit(i).alias("i"), F.lit(p).alias("p"), F.lit(side).alias("side"))
+            for i, p in enumerate(probs)
+            for side in ("lo", "hi")
+        ]
+    )
+    targets = sizes.select(group, "N", F.explode(wanted).alias("t")).select(
+        group, "N", "t.i", "t.p", "t.side", (F.col("t.p") * (F.col("N") - 1)).alias("_pos")
+    )
+    targets = targets.withColumn(
+        "_rank", F.when(F.col("side") == "lo", F.floor("_pos")).otherwise(F.ceil("_pos")).cast("bigint")
+    )
+    located = targets.join(buckets, group).where(
+        (F.col("_rank") >= F.col("_off")) & (F.col("_rank") < F.col("_off") + F.col("_bc"))
+    ).select(group, "N", "i", "side", "_pos", "_rank", "_b", "_off")
+    needed = located.select(group, "_b").distinct()
+    within = Window.partitionBy(group, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = per_value.join(needed, [group, "_b"], "left_semi").join(buckets.select(group, "_b", "_off"), [group, "_b"])
+    ranked = ranked.withColumn("_last", F.col("_off") + F.sum("_c").over(within) - 1).withColumn(
+        "_first", F.col("_last") - F.col("_c") + 1
+    )
+    hits = located.join(ranked.select(group, "_b", value, "_first", "_last"), [group, "_b"]).where(
+        F.col("_rank").between(F.col("_first"), F.col("_last"))
+    )
+    per_target = hits.groupBy(group, "N", "i").agg(
+        F.max(F.when(F.col("side") == "lo", F.col(value))).alias("_vlo"),
+        F.max(F.when(F.col("side") == "hi", F.col(value))).alias("_vhi"),
+        F.max("_pos").alias("_pos"),
+    )
+    frac = F.col("_pos") - F.floor("_pos")
+    interp = F.when(frac == 0, F.col("_vlo")).otherwise(F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo")))
+    per_target = per_target.withColumn("_q", interp)
+    return per_target.groupBy(group, "N").pivot("i", list(range(len(probs)))).agg(F.first("_q"))
+
+
+def exact_amount_quartiles(fact: DataFrame) -> DataFrame:
+    """Exact Q1, median and Q3 of finite amounts per non-NULL type (linear interpolation)."""
     from ledgerflow.functions.parse import finite
 
-    rows = fact.where(F.col("TYPE").isNotNull() & finite("AMOUNT"))
-    q = F.percentile(F.col("AMOUNT"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    agg = rows.groupBy("TYPE").agg(F.count(F.lit(1)).alias("N"), q.alias("Q"))
-    return agg.select("TYPE", "N", F.col("Q")[0].alias("Q1"), F.col("Q")[1].alias("MEDIAN"), F.col("Q")[2].alias("Q3"))
+    rows = fact.where(F.col("TYPE").isNotNull() & finite("AMOUNT")).select("TYPE", "AMOUNT")
+    q = exact_quantiles(rows, "TYPE", "AMOUNT", [0.25, 0.5, 0.75])
+    return q.select("TYPE", F.col("N").cast("bigint").alias("N"), F.col("0").alias("Q1"), F.col("1").alias("MEDIAN"), F.col("2").alias("Q3"))
