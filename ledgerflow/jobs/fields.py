@@ -13,7 +13,7 @@ from ledgerflow.jobs.common import (
 )
 from ledgerflow.operators import typing as typing_ops
 from ledgerflow.operators.quality import small_or_none
-from ledgerflow.operators.typing import file_schema_report, infer_file_types, inferred_key_columns, inferred_trans_id
+from ledgerflow.operators.typing import file_schema_report, infer_file_types, inferred_trans_id
 from ledgerflow.schema import FACT_NAME, LABEL_FIELDS, MONEY_FIELDS, RAW_FIELDS
 from ledgerflow.functions.parse import double_of
 

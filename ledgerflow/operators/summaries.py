@@ -249,7 +249,7 @@ def daily_restatement(fact_with_lineage: DataFrame) -> DataFrame:
     )
 
 
-def _amount_bucket(amount: Column) -> Column:
+def amount_bucket(amount: Column) -> Column:
     """A coarse order-preserving bucket of an amount: 100 buckets per decade, sign-aware."""
     mag = F.floor(F.log10(F.abs(amount)) * F.lit(100)).cast("bigint") + F.lit(1_000_000)
     return F.when(amount > 0, mag).when(amount < 0, -mag).otherwise(F.lit(0))
@@ -264,7 +264,7 @@ def exact_quantiles(rows: DataFrame, group: str, value: str, probs) -> DataFrame
     holding a wanted rank are then ordered value by value.
     """
     probs = list(probs)
-    per_value = rows.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c")).withColumn("_b", _amount_bucket(F.col(value)))
+    per_value = rows.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c")).withColumn("_b", amount_bucket(F.col(value)))
     per_bucket = per_value.groupBy(group, "_b").agg(F.sum("_c").alias("_bc"))
     before = Window.partitionBy(group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     buckets = per_bucket.withColumn("_off", F.coalesce(F.sum("_bc").over(before), F.lit(0)))

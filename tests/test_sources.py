@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.schema import RAW_FIELDS
 from ledgerflow.sources.feed import read_raw_strings, read_raw_zone, read_transactions
-from ledgerflow.sources.tables import append_fact, export_csv, read_fact, resize
+from ledgerflow.sources.tables import append_fact, export_csv, resize
 from ledgerflow.sources.zones import land_raw, raw_manifest
 
 HEADER = ",".join(RAW_FIELDS)
