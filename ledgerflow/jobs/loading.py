@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.calendar import file_day
 from ledgerflow.jobs.common import FACT_CTE, LINES_CTE, deliveries, fact, feed, lines
 from ledgerflow.jobs.fields import positive_amounts, with_processing_date
+from ledgerflow.jobs.quality import CHECKED_CTE
 from ledgerflow.jobs.reports import FRAUD_SUMMARY_SQL
 from ledgerflow.operators import summaries
 from ledgerflow.operators.quality import small_or_none, split_clean
@@ -19,7 +20,7 @@ from ledgerflow.plans import loads
 from ledgerflow.plans.merge import VersionedTable, latest_per_key, replace_partitions, upsert
 from ledgerflow.schema import FACT_COLUMNS, RAW_FIELDS
 from ledgerflow.sources import tables, zones
-from ledgerflow.sources.feed import read_raw_zone
+from ledgerflow.sources.feed import CSV_OPTIONS, CSV_READ_OPTIONS, read_raw_zone
 from ledgerflow.sources.workspace import ensure_checkpoint_dir, new_workspace
 
 
@@ -105,8 +106,6 @@ def processed_export(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = with_processing_date(positive_amounts(lines(spark, data_dir)).select(*RAW_FIELDS))
     tables.export_csv(kept.limit(0), target)
     tables.export_csv(kept, target)
-    from ledgerflow.sources.feed import CSV_READ_OPTIONS
-
     schema = ", ".join(f"`{f}` string" for f in RAW_FIELDS) + ", PROCESSING_DATE timestamp"
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("enforceSchema", "false").csv(target)
 
@@ -118,8 +117,6 @@ def raw_string_read(spark: SparkSession, data_dir: str) -> DataFrame:
     src = feed(spark, data_dir).select(
         file_day("file_name").alias("DAY"), F.col("file_name").alias("FILE_NAME"), F.col("line_no").cast("int").alias("LINE_NO"), *RAW_FIELDS
     )
-    from ledgerflow.sources.feed import CSV_OPTIONS
-
     src.write.mode("errorifexists").options(**CSV_OPTIONS).partitionBy("DAY").csv(staged)
     return read_raw_zone(spark, staged).select("FILE_NAME", "LINE_NO", *RAW_FIELDS)
 
@@ -273,12 +270,6 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{ws}/quarantine")
 
 
-def _quarantine_sql() -> str:
-    from ledgerflow.jobs.quality import CHECKED_CTE
-
-    return f"""WITH {CHECKED_CTE}
+QUARANTINE_BAD_ROWS_SQL = f"""WITH {CHECKED_CTE}
 SELECT file_name AS FILE_NAME, CAST(line_no AS INTEGER) AS LINE_NO, ERRORS, {", ".join(RAW_FIELDS)}
 FROM checked WHERE len(ERRORS) > 0"""
-
-
-QUARANTINE_BAD_ROWS_SQL = _quarantine_sql()
