@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from ledgerflow.functions.calendar import day_of_step, file_day, file_source
 from ledgerflow.functions.money import cents
@@ -350,3 +351,27 @@ def type_lookup_enrichment(fact: DataFrame, types: DataFrame) -> DataFrame:
         F.substring("NAME_DEST", 1, 1) == F.col("dest_kind"),
     )
     return j.select("TRANS_ID", "TYPE_CODE", "DESCRIPTION", direction_ok.alias("ORIG_DIRECTION_OK"), kind_ok.alias("DEST_KIND_OK"))
+
+
+def source_day_volume(lines: DataFrame) -> DataFrame:
+    """Per source and file day: lines, exact money and the volume against the source's average day.
+
+    Days are those the source delivered lines for. VOLUME_RATIO is the day's lines
+    over the mean lines per delivered day of that source, so a feed that drops to
+    a fraction or surges by a quarter stands out. One aggregation by file, a small
+    one by (source, day), and a window per source over at most 31 rows.
+    """
+    per_file = lines.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("N"), F.sum(cents(finite_double_of("amount"))).alias("C")
+    )
+    per_day = per_file.groupBy(file_source("file_name").alias("SOURCE_ID"), file_day("file_name").alias("FILE_DAY")).agg(
+        F.sum("N").cast("bigint").alias("N_LINES"), F.sum("C").alias("C")
+    )
+    mean = F.avg("N_LINES").over(Window.partitionBy("SOURCE_ID"))
+    return per_day.select(
+        "SOURCE_ID",
+        "FILE_DAY",
+        "N_LINES",
+        F.col("C").cast("double").alias("TOTAL_AMOUNT"),
+        (F.col("N_LINES") / mean).alias("VOLUME_RATIO"),
+    )
