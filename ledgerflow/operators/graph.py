@@ -70,10 +70,15 @@ def weighted_edges(fact: DataFrame) -> DataFrame:
     )
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, max_iterations: int = 1000) -> DataFrame:
+def pagerank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, max_iterations: int = 1000, checkpoint_every: int = 5
+) -> DataFrame:
     """Weighted PageRank with dangling mass spread evenly; ACCOUNT and RANK, ranks summing to 1.
 
     Iterates until the ranks change by less than ``tolerance`` in total (L1).
+    Ranks are cached between iterations and checkpointed every
+    ``checkpoint_every`` iterations, so a lost executor recomputes at most that
+    many iterations.
     """
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     norm = _cut(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
@@ -83,7 +88,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, m
     n = nodes.count()
     ranks = _cut(nodes.withColumn("RANK", F.lit(1.0 / n)))
     dangling = ranks.where(~F.col("HAS_OUT")).agg(F.sum("RANK")).first()[0] or 0.0
-    for _ in range(max_iterations):
+    for it in range(max_iterations):
         flow = norm.join(ranks.select(F.col("ACCOUNT").alias("src"), "RANK"), "src").groupBy(
             F.col("dst").alias("ACCOUNT")
         ).agg(F.sum(F.col("RANK") * F.col("p")).alias("IN"))
@@ -94,11 +99,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, m
             F.col("RANK").alias("OLD"),
             (F.lit(base) + F.lit(damping) * F.coalesce(F.col("IN"), F.lit(0.0))).alias("RANK"),
         )
-        new = _cut(new)
+        new = _cut(new) if it % checkpoint_every == checkpoint_every - 1 else new.cache()
         stats = new.agg(
             F.sum(F.abs(F.col("RANK") - F.col("OLD"))).alias("delta"),
             F.sum(F.when(~F.col("HAS_OUT"), F.col("RANK"))).alias("dangling"),
         ).first()
+        ranks.unpersist()
         ranks = new.drop("OLD")
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tolerance:
