@@ -3,9 +3,10 @@
 Each iteration is a join of the edge table with the current per-account values and
 an aggregation by account, so work is spread over all tasks. Adaptive execution's
 skew-join handling splits the partitions of a very busy account (the cash-out agent
-that links a tenth of all rows), and aggregations combine map-side. Between
-iterations the values are checkpointed to the shared checkpoint folder, which cuts
-the lineage so a lost executor recomputes one iteration, not all of them. Only
+that links a tenth of all rows), and aggregations combine map-side. The values are
+checkpointed to the shared checkpoint folder (every iteration, or every few for
+PageRank), which cuts the lineage so a lost executor recomputes a few iterations,
+not all of them. Only
 scalars (a change count, a rank sum) come back to the driver.
 """
 
