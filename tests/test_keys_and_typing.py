@@ -106,3 +106,20 @@ def test_validation_rules_in_order(spark):
     assert errs[2] == []
     assert errs[3] == ["negative_amount", "unknown_type", "bad_flag", "bad_step"]
     assert errs[4] == ["missing_field", "bad_number"]
+
+
+def test_account_name_faults_and_repairs(spark):
+    from ledgerflow.operators.quality import account_name_anomalies
+
+    # Made-up account names with the faults a sending system can introduce.
+    names = [" C12", "c34", "С56", "C７８", "C1" + "0" * 25, "C12x", "M99", None]
+    lines = make_lines(spark, [("f_day01", i + 2, "1", "PAYMENT", "1.0", n, "0", "0", "M1") for i, n in enumerate(names)])
+    got = {r.NAME: (r.ISSUE, r.REPAIRED) for r in account_name_anomalies(lines).where("FIELD = 'nameOrig'").collect()}
+    assert got == {
+        " C12": ("whitespace", "C12"),
+        "c34": ("lowercase_prefix", "C34"),
+        "С56": ("non_ascii", None),
+        "C７８": ("non_ascii", "C78"),
+        "C1" + "0" * 25: ("too_long", None),
+        "C12x": ("bad_chars", None),
+    }
