@@ -137,3 +137,37 @@ def processing_date(spark: SparkSession, data_dir: str, at=None) -> DataFrame:
 
 
 
+
+
+def _sql_inferred_step() -> str:
+    whole = (
+        f"(CASE WHEN regexp_full_match(step, '{INT_RE}') THEN TRY_CAST(step AS BIGINT) "
+        f"WHEN regexp_full_match(step, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+        f"AND abs(TRY_CAST(step AS DOUBLE)) < 9e18 THEN CAST(trunc(TRY_CAST(step AS DOUBLE)) AS BIGINT) END)"
+    )
+    return f"(CASE WHEN {whole} BETWEEN -2147483648 AND 2147483647 THEN CAST({whole} AS INTEGER) END)"
+
+
+def _sql_inferred_label(field: str) -> str:
+    return (
+        f"(CASE WHEN {field}__type IN ('int', 'bigint', 'double') THEN {sql_double(field)} <> 0 "
+        f"WHEN lower({field}) IN ('true', 't', 'yes', 'y', '1') THEN true "
+        f"WHEN lower({field}) IN ('false', 'f', 'no', 'n', '0') THEN false END)"
+    )
+
+
+def day_rows_sql(day: int) -> str:
+    """DuckDB: the fact rows, without the load instant, of the files of one day typed by inference."""
+    m = {f: f"{sql_double(f)} AS {FACT_NAME[f]}" for f in MONEY_FIELDS}
+    only_day = f"FROM lines WHERE file_name LIKE '%day{day:02d}%' GROUP BY file_name"
+    return f"""WITH {FILE_TYPES_CTE.replace("FROM lines GROUP BY file_name", only_day)}
+SELECT md5(concat_ws('-', {_sql_inferred_text('step')}, nameOrig, {_sql_inferred_text('amount')})) AS TRANS_ID,
+       {_sql_inferred_step()} AS STEP, type AS TYPE, {m['amount']}, nameOrig AS NAME_ORIG,
+       {m['oldbalanceOrg']}, {m['newbalanceOrig']}, nameDest AS NAME_DEST,
+       {m['oldbalanceDest']}, {m['newbalanceDest']},
+       {_sql_inferred_label('isFraud')} AS IS_FRAUD, {_sql_inferred_label('isFlaggedFraud')} AS IS_FLAGGED_FRAUD
+FROM lines l JOIN types t ON l.file_name = t.file_name"""
+
+
+# The rows process_day loads for day 1, without their load instant.
+PROCESS_DAY_ROWS_SQL = day_rows_sql(1)

@@ -94,3 +94,15 @@ def test_quarantine_and_clean_partition_the_lines(spark, small):
     clean, bad = split_clean(common.lines(spark, small))
     assert clean.count() + bad.count() == common.lines(spark, small).count()
     assert bad.where(F.size("ERRORS") == 0).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_process_day_types_each_file_by_inference(spark, data_root, folder):
+    from conftest import duck_over
+    from helpers import assert_same_rows
+    from ledgerflow.jobs.fields import PROCESS_DAY_ROWS_SQL
+
+    d = f"{data_root}/{folder}"
+    rows = loading.process_day(spark, d, 1)
+    assert rows.select("INGESTION_TIMESTAMP").distinct().count() == 1
+    assert_same_rows(rows.drop("INGESTION_TIMESTAMP"), duck_over(d), PROCESS_DAY_ROWS_SQL)
