@@ -96,13 +96,15 @@ def test_quarantine_and_clean_partition_the_lines(spark, small):
     assert bad.where(F.size("ERRORS") == 0).count() == 0
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_process_day_types_each_file_by_inference(spark, data_root, folder):
+# Days whose files infer differently: text steps and labels (4), double steps (2), text amounts (12),
+# 64-bit steps (15), text fraud labels (20), and many drifting files at once (sf0.1, day 1).
+@pytest.mark.parametrize("folder,day", [("odd", 2), ("odd", 4), ("odd", 12), ("odd", 15), ("odd", 20), ("sf0.1", 1)])
+def test_process_day_types_each_file_by_inference(spark, data_root, folder, day):
     from conftest import duck_over
     from helpers import assert_same_rows
-    from ledgerflow.jobs.fields import PROCESS_DAY_ROWS_SQL
+    from ledgerflow.jobs.fields import day_rows_sql
 
     d = f"{data_root}/{folder}"
-    rows = loading.process_day(spark, d, 1)
+    rows = loading.process_day(spark, d, day)
     assert rows.select("INGESTION_TIMESTAMP").distinct().count() == 1
-    assert_same_rows(rows.drop("INGESTION_TIMESTAMP"), duck_over(d), PROCESS_DAY_ROWS_SQL)
+    assert_same_rows(rows.drop("INGESTION_TIMESTAMP"), duck_over(d), day_rows_sql(day))
