@@ -131,3 +131,29 @@ def test_classifier_quality_on_held_out_days(spark, data_root):
     from pyspark.ml.classification import GBTClassificationModel
 
     assert GBTClassificationModel.load(path).numFeatures == len(models.FEATURE_COLUMNS)
+
+
+def test_planted_outlier_scores_highest(spark):
+    # Made-up payments of about 100 from many accounts, and one of a million.
+    rng = np.random.default_rng(5)
+    rows = [
+        ("f_day01", i + 2, "x", 1, "PAYMENT", float(round(100 + rng.normal(0, 5), 2)), f"C{i % 7}", 500.0, 400.0, "M1", 0.0, 0.0)
+        for i in range(200)
+    ]
+    rows.append(("f_day01", 900, "x", 1, "PAYMENT", 1_000_000.0, "C3", 500.0, 400.0, "M1", 0.0, 0.0))
+    schema = ("FILE_NAME string, LINE_NO int, TRANS_ID string, STEP int, TYPE string, AMOUNT double, NAME_ORIG string, "
+              "OLD_BALANCE_ORIG double, NEW_BALANCE_ORIG double, NAME_DEST string, OLD_BALANCE_DEST double, NEW_BALANCE_DEST double")
+    scored = models.anomaly_scores(spark.createDataFrame(rows, schema))
+    assert scored.count() == len(rows)
+    top = scored.orderBy(F.col("SCORE").desc()).first()
+    assert top.LINE_NO == 900 and scored.where(F.col("SCORE") < 0).count() == 0
+
+
+def test_clusters_cover_every_origin(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    fact = common.fact(spark, d)
+    clusters = models.cluster_accounts(models.account_profiles(fact), k=4)
+    origins = fact.where(F.col("NAME_ORIG").isNotNull())
+    assert clusters.count() == origins.select("NAME_ORIG").distinct().count()
+    assert clusters.agg(F.sum("N_TXN")).first()[0] == origins.count()
+    assert {r.CLUSTER for r in clusters.select("CLUSTER").distinct().collect()} <= set(range(4))
