@@ -7,6 +7,7 @@ would see.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ledgerflow.functions.calendar import file_day
 from ledgerflow.jobs.common import FACT_CTE, LINES_CTE, deliveries, fact, feed, lines
@@ -22,6 +23,7 @@ from ledgerflow.schema import FACT_COLUMNS, RAW_FIELDS
 from ledgerflow.sources import tables, zones
 from ledgerflow.sources.feed import CSV_OPTIONS, CSV_READ_OPTIONS, read_raw_zone
 from ledgerflow.sources.workspace import ensure_checkpoint_dir, new_workspace
+from ledgerflow.streaming.arrivals import arrival_order
 
 
 def entry_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,31 +144,37 @@ def warehouse_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_fact(spark, sink)
 
 
-def _delivery_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file: its place in delivery order (latest delivery); unlisted files come last."""
-    return deliveries(spark, data_dir).groupBy("file_name").agg(F.max("delivered_at").alias("_at"))
-
-
 FACT_BY_LINE_COLUMNS = ["FILE_NAME", "LINE_NO"] + FACT_COLUMNS[:-1]
 
 
 def fact_merge_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the typed lines into a table keyed by (FILE_NAME, LINE_NO), twice; return the table.
+    """Upsert the typed lines into a table keyed by (FILE_NAME, LINE_NO) in delivery order; return it.
 
-    Lines are ordered by their file's delivery time (unlisted files last) and the
-    latest copy of each key wins, which is what merging file by file in delivery
-    order leaves behind. The second merge of the same input changes no row.
+    Each copy of a line goes with the delivery it came in (unlisted files last).
+    The first deliveries are merged first and insert their keys; the second
+    deliveries are merged next and update the keys they bring again; merging the
+    second batch once more changes no row.
     """
     ws = new_workspace(spark, "fact_merge_by_line")
-    src = feed(spark, data_dir).join(small_or_none(_delivery_rank(spark, data_dir)), "file_name", "left")
-    order = F.struct(F.col("_at").isNull().alias("unlisted"), F.col("_at").alias("at"))
-    typed = src.select(
-        F.col("file_name").alias("FILE_NAME"), F.col("line_no").cast("int").alias("LINE_NO"), *fact_columns()[:-1], order.alias("_order")
+    arrived = arrival_order(feed(spark, data_dir), deliveries(spark, data_dir))
+    copy_no = F.row_number().over(Window.partitionBy("file_name", "line_no").orderBy(F.col("ARRIVAL").asc_nulls_last()))
+    typed = arrived.withColumn("_copy", copy_no).select(
+        F.col("file_name").alias("FILE_NAME"),
+        F.col("line_no").cast("int").alias("LINE_NO"),
+        *fact_columns()[:-1],
+        F.struct(F.col("ARRIVAL").isNull().alias("unlisted"), F.col("ARRIVAL").alias("at")).alias("_order"),
+        "_copy",
     )
-    batch = latest_per_key(typed, ["FILE_NAME", "LINE_NO"], "_order").drop("_order")
+    staged = f"{ws}/incoming"
+    typed.write.partitionBy("_copy").parquet(staged)
+    incoming = spark.read.parquet(staged)
+    keys = ["FILE_NAME", "LINE_NO"]
+    first = incoming.where(F.col("_copy") == 1).drop("_copy", "_order")
+    again = latest_per_key(incoming.where(F.col("_copy") > 1).drop("_copy"), keys, "_order").drop("_order")
     table = VersionedTable(spark, f"{ws}/fact_by_line")
-    upsert(table, batch, ["FILE_NAME", "LINE_NO"])
-    upsert(table, batch, ["FILE_NAME", "LINE_NO"])
+    upsert(table, first, keys)
+    upsert(table, again, keys)
+    upsert(table, again, keys)
     return table.read().select(*FACT_BY_LINE_COLUMNS)
 
 
