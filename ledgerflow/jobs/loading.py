@@ -18,7 +18,7 @@ from ledgerflow.operators import summaries
 from ledgerflow.operators.quality import small_or_none, split_clean
 from ledgerflow.operators.typing import fact_columns, to_fact
 from ledgerflow.plans import loads
-from ledgerflow.plans.merge import VersionedTable, latest_per_key, replace_partitions, upsert
+from ledgerflow.plans.merge import BucketedTable, VersionedTable, latest_per_key, replace_partitions, upsert
 from ledgerflow.schema import FACT_COLUMNS, RAW_FIELDS
 from ledgerflow.sources import tables, zones
 from ledgerflow.sources.feed import CSV_OPTIONS, CSV_READ_OPTIONS, read_raw_zone
@@ -219,7 +219,7 @@ SELECT r.DAY, CAST(r.N AS BIGINT) AS N_ROWS, CAST(coalesce(a.N, 0) AS BIGINT) AS
 FROM r LEFT JOIN a ON r.DAY IS NOT DISTINCT FROM a.DAY"""
 
 
-def account_balance_upsert(spark: SparkSession, data_dir: str, day_batches=None) -> DataFrame:
+def account_balance_upsert(spark: SparkSession, data_dir: str, day_batches=None, buckets=None) -> DataFrame:
     """Merge each day's origin balances into an account table, days in order; return the table.
 
     Each merge keeps, per account, the row with the largest (STEP, file day, file
@@ -227,6 +227,12 @@ def account_balance_upsert(spark: SparkSession, data_dir: str, day_batches=None)
     same table as one merge of everything. ``day_batches`` groups days into merges
     (default: one merge per day, 1 to 31). The typed rows are staged once,
     partitioned by file day, so each merge reads only its own days.
+
+    The account table is bucketed on NAME_ORIG (``buckets`` files, default the
+    shuffle partition count). A merge pre-aggregates the day's rows per account,
+    shuffles only that, and full-outer-joins it bucket by bucket with the table:
+    accounts on both sides are updated, accounts only in the day are inserted, and
+    the table itself is read in place rather than shuffled again every day.
     """
     ws = new_workspace(spark, "account_balance_upsert")
     staged = f"{ws}/by_day"
@@ -237,7 +243,7 @@ def account_balance_upsert(spark: SparkSession, data_dir: str, day_batches=None)
     ).parquet(staged)
     rows = spark.read.parquet(staged)
     rank = F.struct("STEP", "FILE_DAY", "FILE_NAME", "LINE_NO")
-    table = VersionedTable(spark, f"{ws}/accounts")
+    table = BucketedTable(spark, f"{ws}/accounts", ["NAME_ORIG"], buckets)
     batches = day_batches or [[d] for d in range(1, 32)]
     for days in batches:
         part = rows.where(F.col("FILE_DAY").isin(list(days)))
@@ -245,13 +251,14 @@ def account_balance_upsert(spark: SparkSession, data_dir: str, day_batches=None)
             F.max_by(F.struct(rank.alias("r"), F.col("NEW_BALANCE_ORIG").alias("b")), rank).alias("last"),
             F.count(F.lit(1)).alias("N_TXN"),
         )
-        if table.version is not None:
-            merged = table.read().unionByName(batch).groupBy("NAME_ORIG").agg(
-                F.max_by("last", "last.r").alias("last"), F.sum("N_TXN").cast("bigint").alias("N_TXN")
+        if table.name is not None:
+            old, new = table.read().alias("t"), batch.alias("d")
+            batch = old.join(new, "NAME_ORIG", "full").select(
+                "NAME_ORIG",
+                F.greatest(F.col("t.last"), F.col("d.last")).alias("last"),
+                (F.coalesce(F.col("t.N_TXN"), F.lit(0)) + F.coalesce(F.col("d.N_TXN"), F.lit(0))).alias("N_TXN"),
             )
-        else:
-            merged = batch
-        table.write(merged)
+        table.write(batch)
     return table.read().select(
         "NAME_ORIG", F.col("last.r.STEP").alias("LAST_STEP"), F.col("last.b").alias("BALANCE"), F.col("N_TXN").cast("bigint").alias("N_TXN")
     )

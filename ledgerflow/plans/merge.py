@@ -32,6 +32,44 @@ class VersionedTable:
         self.version = path
 
 
+class BucketedTable(VersionedTable):
+    """A versioned table whose versions are bucketed and sorted on ``keys``.
+
+    Each version is saved as an external catalog table (its files stay under
+    ``root``), so a scan of it carries the bucketing: a join on ``keys`` with input
+    hash-partitioned into the same number of partitions reads the table without a
+    shuffle, and only the incoming side moves. ``buckets`` defaults to the session's
+    shuffle partition count, which is what an aggregation on the keys produces.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys, buckets: int | None = None):
+        super().__init__(spark, root)
+        self.keys = list(keys)
+        self.buckets = int(buckets or spark.conf.get("spark.sql.shuffle.partitions"))
+        self.name = None
+
+    def read(self) -> DataFrame:
+        if self.name is None:
+            raise FileNotFoundError(f"{self.root} has no version yet")
+        return self.spark.table(self.name)
+
+    def write(self, df: DataFrame) -> None:
+        tag = uuid.uuid4().hex[:12]
+        path = f"{self.root}/v-{tag}"
+        name = f"ledgerflow_version_{tag}"
+        (
+            df.write.mode("errorifexists")
+            .bucketBy(self.buckets, *self.keys)
+            .sortBy(*self.keys)
+            .option("path", path)
+            .saveAsTable(name)
+        )
+        if self.name is not None:
+            # The previous version is external: dropping its catalog entry keeps its files.
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        self.version, self.name = path, name
+
+
 def latest_per_key(incoming: DataFrame, keys, order_col: str) -> DataFrame:
     """One row per key: the row with the largest ``order_col`` (the latest delivery)."""
     keys = list(keys)

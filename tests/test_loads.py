@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.jobs import common, loading
 from ledgerflow.operators.typing import to_fact
-from ledgerflow.plans import loads
+from ledgerflow.plans import loads, merge
 from ledgerflow.schema import PAYLOAD_COLUMNS
 from ledgerflow.sources import tables, zones
 from ledgerflow.sources.feed import read_raw_zone
@@ -108,3 +108,25 @@ def test_process_day_types_each_file_by_inference(spark, data_root, folder, day)
     rows = loading.process_day(spark, d, day)
     assert rows.select("INGESTION_TIMESTAMP").distinct().count() == 1
     assert_same_rows(rows.drop("INGESTION_TIMESTAMP"), duck_over(d), day_rows_sql(day))
+
+
+def test_upsert_merges_read_the_bucketed_table_in_place(spark, data_root):
+    odd = f"{data_root}/odd"
+    one_go = loading.account_balance_upsert(spark, odd, day_batches=[list(range(1, 32))])
+    # Three buckets against eight shuffle partitions, days merged in uneven groups.
+    grouped = loading.account_balance_upsert(
+        spark, odd, day_batches=[[1], [2, 3], list(range(4, 20)), list(range(20, 32))], buckets=3
+    )
+    assert grouped.exceptAll(one_go).count() == 0 and one_go.exceptAll(grouped).count() == 0
+    assert one_go.count() == one_go.select("NAME_ORIG").distinct().count()
+
+
+def test_bucketed_merge_shuffles_only_the_incoming_side(spark, tmp_path):
+    table = merge.BucketedTable(spark, str(tmp_path / "t"), ["k"])
+    table.write(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"))
+    incoming = spark.createDataFrame([("b", 5), ("c", 7)], "k string, v int").groupBy("k").agg(F.max("v").alias("v"))
+    joined = table.read().alias("t").join(incoming.alias("d"), "k", "full")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    table.write(joined.select("k", F.coalesce("d.v", "t.v").alias("v")))
+    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 1), ("b", 5), ("c", 7)]
