@@ -18,7 +18,7 @@ from ledgerflow.operators import summaries
 from ledgerflow.operators.quality import small_or_none, split_clean
 from ledgerflow.operators.typing import fact_columns, to_fact
 from ledgerflow.plans import loads
-from ledgerflow.plans.merge import BucketedTable, VersionedTable, latest_per_key, replace_partitions, upsert
+from ledgerflow.plans.merge import BucketedTable, latest_per_key, replace_partitions, upsert
 from ledgerflow.schema import FACT_COLUMNS, RAW_FIELDS
 from ledgerflow.sources import tables, zones
 from ledgerflow.sources.feed import CSV_OPTIONS, CSV_READ_OPTIONS, read_raw_zone
@@ -153,7 +153,8 @@ def fact_merge_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     Each copy of a line goes with the delivery it came in (unlisted files last).
     The first deliveries are merged first and insert their keys; the second
     deliveries are merged next and update the keys they bring again; merging the
-    second batch once more changes no row.
+    second batch once more changes no row. The table is bucketed on the key, so
+    each merge shuffles only the incoming lines.
     """
     ws = new_workspace(spark, "fact_merge_by_line")
     arrived = arrival_order(feed(spark, data_dir), deliveries(spark, data_dir))
@@ -171,7 +172,7 @@ def fact_merge_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["FILE_NAME", "LINE_NO"]
     first = incoming.where(F.col("_copy") == 1).drop("_copy", "_order")
     again = latest_per_key(incoming.where(F.col("_copy") > 1).drop("_copy"), keys, "_order").drop("_order")
-    table = VersionedTable(spark, f"{ws}/fact_by_line")
+    table = BucketedTable(spark, f"{ws}/fact_by_line", keys)
     upsert(table, first, keys)
     upsert(table, again, keys)
     upsert(table, again, keys)

@@ -4,7 +4,8 @@ A keyed table is stored as successive versions, one folder each; a merge reads t
 current version, replaces the rows whose key comes in again, adds the new keys and
 writes the next version. The merge is one shuffle on the key (an anti-join and a
 union), never a driver-side loop over rows, and re-running it on the same input
-gives the same table.
+gives the same table. A table bucketed on its key is not shuffled by a merge at
+all: only the incoming rows move to the table's buckets.
 """
 
 import uuid
@@ -79,9 +80,15 @@ def latest_per_key(incoming: DataFrame, keys, order_col: str) -> DataFrame:
 
 
 def upsert(table: VersionedTable, incoming: DataFrame, keys) -> None:
-    """Merge ``incoming`` (one row per key) into ``table``: update present keys, insert new ones."""
+    """Merge ``incoming`` (one row per key) into ``table``: update present keys, insert new ones.
+
+    On a ``BucketedTable`` bucketed on ``keys`` the anti-join reads the table
+    bucket by bucket and only ``incoming`` is shuffled.
+    """
     keys = list(keys)
     if table.version is None:
+        if isinstance(table, BucketedTable):
+            incoming = incoming.repartition(table.buckets, *table.keys)
         table.write(incoming)
         return
     kept = table.read().join(incoming.select(*keys), keys, "left_anti")
