@@ -6,14 +6,17 @@ skew-join handling splits the partitions of a very busy account (the cash-out ag
 that links a tenth of all rows), and aggregations combine map-side. The values are
 checkpointed to the shared checkpoint folder (every iteration, or every few for
 PageRank), which cuts the lineage so a lost executor recomputes a few iterations,
-not all of them. Only
-scalars (a change count, a rank sum) come back to the driver.
+not all of them. PageRank keeps its static edges in a table bucketed on the source
+account, so its iterations do not shuffle the edges. Only scalars (a change count,
+a rank sum) come back to the driver.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.parse import finite
+from ledgerflow.plans.merge import BucketedTable, VersionedTable
+from ledgerflow.sources.workspace import new_workspace
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -72,7 +75,12 @@ def weighted_edges(fact: DataFrame) -> DataFrame:
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, max_iterations: int = 1000, checkpoint_every: int = 5
+    edges: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-9,
+    max_iterations: int = 1000,
+    checkpoint_every: int = 5,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Weighted PageRank with dangling mass spread evenly; ACCOUNT and RANK, ranks summing to 1.
 
@@ -80,9 +88,27 @@ def pagerank(
     Ranks are cached between iterations and checkpointed every
     ``checkpoint_every`` iterations, so a lost executor recomputes at most that
     many iterations.
+
+    The normalised edges are written once as a table bucketed on the source
+    account (``buckets``, default the shuffle partition count), and the cached
+    ranks stay hash-partitioned on the account, so an iteration joins them in
+    place and shuffles only the partial sums per destination, not the edges.
+    A source with more than E / (4 * buckets) of the E edges would make its bucket
+    one long task, so such hot sources (at most 4 * buckets of them, by that
+    threshold) keep their edges in a separate table spread by (source,
+    destination); their ranks, one row each, are broadcast to those edges.
     """
-    out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    norm = _cut(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
+    spark = edges.sparkSession
+    out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"), F.count(F.lit(1)).alias("deg"))
+    norm = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"), "deg")
+    ws = new_workspace(spark, "pagerank")
+    spread = BucketedTable(spark, f"{ws}/edges", ["src"], buckets)
+    n_edges = edges.count()
+    hot_limit = max(1, n_edges // (4 * spread.buckets))
+    spread.write(norm.where(F.col("deg") <= hot_limit).drop("deg").repartition(spread.buckets, "src"))
+    hot = VersionedTable(spark, f"{ws}/hot_edges")
+    hot.write(norm.where(F.col("deg") > hot_limit).drop("deg").repartition(spread.buckets, "src", "dst"))
+    hot_sources = _cut(hot.read().select(F.col("src").alias("ACCOUNT")).distinct())
     nodes = edges.select(F.col("src").alias("ACCOUNT")).unionByName(edges.select(F.col("dst").alias("ACCOUNT"))).distinct()
     has_out = out_w.select(F.col("src").alias("ACCOUNT"), F.lit(True).alias("HAS_OUT"))
     nodes = _cut(nodes.join(has_out, "ACCOUNT", "left").select("ACCOUNT", F.coalesce("HAS_OUT", F.lit(False)).alias("HAS_OUT")))
@@ -90,9 +116,10 @@ def pagerank(
     ranks = _cut(nodes.withColumn("RANK", F.lit(1.0 / n)))
     dangling = ranks.where(~F.col("HAS_OUT")).agg(F.sum("RANK")).first()[0] or 0.0
     for it in range(max_iterations):
-        flow = norm.join(ranks.select(F.col("ACCOUNT").alias("src"), "RANK"), "src").groupBy(
-            F.col("dst").alias("ACCOUNT")
-        ).agg(F.sum(F.col("RANK") * F.col("p")).alias("IN"))
+        sent = ranks.select(F.col("ACCOUNT").alias("src"), "RANK")
+        hot_sent = sent.join(F.broadcast(hot_sources.withColumnRenamed("ACCOUNT", "src")), "src", "left_semi")
+        messages = spread.read().join(sent, "src").unionByName(hot.read().join(F.broadcast(hot_sent), "src"))
+        flow = messages.groupBy(F.col("dst").alias("ACCOUNT")).agg(F.sum(F.col("RANK") * F.col("p")).alias("IN"))
         base = (1.0 - damping) / n + damping * dangling / n
         new = ranks.join(flow, "ACCOUNT", "left").select(
             "ACCOUNT",
