@@ -37,23 +37,56 @@ def transfer_edges(fact: DataFrame) -> DataFrame:
     return both.where(F.col("a") != F.col("b")).distinct()
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
+class SourceSpreadEdges:
+    """A static edge table laid out so that iterations join it without shuffling it.
+
+    Edges go to a table bucketed on ``src`` (``buckets``, default the shuffle
+    partition count), so a join with per-account values hash-partitioned the same
+    way reads it in place. A source with more than E / (4 * buckets) of the E edges
+    would make its bucket one long task, so such hot sources (at most 4 * buckets
+    of them, by that threshold) keep their edges in a second table spread by
+    (``src``, ``dst``), and their values, one row each, are broadcast to it.
+    """
+
+    def __init__(self, edges: DataFrame, src: str, dst: str, job: str, buckets: int | None = None):
+        spark = edges.sparkSession
+        ws = new_workspace(spark, job)
+        self.src = src
+        self.spread = BucketedTable(spark, f"{ws}/edges", [src], buckets)
+        degree = edges.groupBy(src).agg(F.count(F.lit(1)).alias("_deg"))
+        hot_limit = max(1, edges.count() // (4 * self.spread.buckets))
+        keyed = edges.join(degree, src)
+        self.spread.write(keyed.where(F.col("_deg") <= hot_limit).drop("_deg").repartition(self.spread.buckets, src))
+        self.hot = VersionedTable(spark, f"{ws}/hot_edges")
+        self.hot.write(keyed.where(F.col("_deg") > hot_limit).drop("_deg").repartition(self.spread.buckets, src, dst))
+        self.hot_sources = _cut(self.hot.read().select(src).distinct())
+
+    def join(self, values: DataFrame) -> DataFrame:
+        """Every edge with the values of its source (``values`` has a ``src`` column, one row per source)."""
+        hot_values = values.join(F.broadcast(self.hot_sources), self.src, "left_semi")
+        return self.spread.read().join(values, self.src).unionByName(
+            self.hot.read().join(F.broadcast(hot_values), self.src)
+        )
+
+
+def connected_components(edges: DataFrame, max_iterations: int = 1000, buckets: int | None = None) -> DataFrame:
     """ACCOUNT, COMPONENT (smallest name in its component) and COMPONENT_SIZE.
 
     Min-label propagation: every account takes the smallest label among itself
-    and its neighbours until no label changes.
+    and its neighbours until no label changes. The edges are laid out once by
+    ``SourceSpreadEdges``, so an iteration shuffles labels and offers, not edges.
     """
     edges = _cut(edges)
     nodes = edges.select(F.col("a").alias("ACCOUNT")).distinct()
     labels = _cut(nodes.withColumn("LABEL", F.col("ACCOUNT")))
+    laid_out = SourceSpreadEdges(edges, "a", "b", "components", buckets)
     for _ in range(max_iterations):
-        offers = edges.join(labels.withColumnRenamed("ACCOUNT", "a"), "a").groupBy(F.col("b").alias("ACCOUNT")).agg(
+        offers = laid_out.join(labels.withColumnRenamed("ACCOUNT", "a")).groupBy(F.col("b").alias("ACCOUNT")).agg(
             F.min("LABEL").alias("OFFER")
         )
-        updated = labels.join(offers, "ACCOUNT", "left").select(
-            "ACCOUNT", F.least(F.col("LABEL"), F.coalesce(F.col("OFFER"), F.col("LABEL"))).alias("NEW")
-        )
-        updated = _cut(updated.join(labels, "ACCOUNT").select("ACCOUNT", "NEW", "LABEL"))
+        updated = _cut(labels.join(offers, "ACCOUNT", "left").select(
+            "ACCOUNT", F.least(F.col("LABEL"), F.coalesce(F.col("OFFER"), F.col("LABEL"))).alias("NEW"), "LABEL"
+        ))
         changed = updated.where(F.col("NEW") != F.col("LABEL")).count()
         labels = updated.select("ACCOUNT", F.col("NEW").alias("LABEL"))
         if changed == 0:
@@ -89,26 +122,13 @@ def pagerank(
     ``checkpoint_every`` iterations, so a lost executor recomputes at most that
     many iterations.
 
-    The normalised edges are written once as a table bucketed on the source
-    account (``buckets``, default the shuffle partition count), and the cached
+    The normalised edges are laid out once by ``SourceSpreadEdges``, and the cached
     ranks stay hash-partitioned on the account, so an iteration joins them in
     place and shuffles only the partial sums per destination, not the edges.
-    A source with more than E / (4 * buckets) of the E edges would make its bucket
-    one long task, so such hot sources (at most 4 * buckets of them, by that
-    threshold) keep their edges in a separate table spread by (source,
-    destination); their ranks, one row each, are broadcast to those edges.
     """
-    spark = edges.sparkSession
-    out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"), F.count(F.lit(1)).alias("deg"))
-    norm = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"), "deg")
-    ws = new_workspace(spark, "pagerank")
-    spread = BucketedTable(spark, f"{ws}/edges", ["src"], buckets)
-    n_edges = edges.count()
-    hot_limit = max(1, n_edges // (4 * spread.buckets))
-    spread.write(norm.where(F.col("deg") <= hot_limit).drop("deg").repartition(spread.buckets, "src"))
-    hot = VersionedTable(spark, f"{ws}/hot_edges")
-    hot.write(norm.where(F.col("deg") > hot_limit).drop("deg").repartition(spread.buckets, "src", "dst"))
-    hot_sources = _cut(hot.read().select(F.col("src").alias("ACCOUNT")).distinct())
+    out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
+    norm = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
+    laid_out = SourceSpreadEdges(norm, "src", "dst", "pagerank", buckets)
     nodes = edges.select(F.col("src").alias("ACCOUNT")).unionByName(edges.select(F.col("dst").alias("ACCOUNT"))).distinct()
     has_out = out_w.select(F.col("src").alias("ACCOUNT"), F.lit(True).alias("HAS_OUT"))
     nodes = _cut(nodes.join(has_out, "ACCOUNT", "left").select("ACCOUNT", F.coalesce("HAS_OUT", F.lit(False)).alias("HAS_OUT")))
@@ -116,9 +136,7 @@ def pagerank(
     ranks = _cut(nodes.withColumn("RANK", F.lit(1.0 / n)))
     dangling = ranks.where(~F.col("HAS_OUT")).agg(F.sum("RANK")).first()[0] or 0.0
     for it in range(max_iterations):
-        sent = ranks.select(F.col("ACCOUNT").alias("src"), "RANK")
-        hot_sent = sent.join(F.broadcast(hot_sources.withColumnRenamed("ACCOUNT", "src")), "src", "left_semi")
-        messages = spread.read().join(sent, "src").unionByName(hot.read().join(F.broadcast(hot_sent), "src"))
+        messages = laid_out.join(ranks.select(F.col("ACCOUNT").alias("src"), "RANK"))
         flow = messages.groupBy(F.col("dst").alias("ACCOUNT")).agg(F.sum(F.col("RANK") * F.col("p")).alias("IN"))
         base = (1.0 - damping) / n + damping * dangling / n
         new = ranks.join(flow, "ACCOUNT", "left").select(
