@@ -50,7 +50,7 @@ def _merge_sorted(largest: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterato
         open_group = None
         for b in batches:
             if b.num_rows:
-                t = pa.Table.from_batches([b])
+                t = pa.table(b.columns, names=b.schema.names)
                 t = merged(t if open_group is None else pa.concat_tables([open_group, t]))
                 yield from t[:-1].combine_chunks().to_batches()
                 open_group = t[-1:]
