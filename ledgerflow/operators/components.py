@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.sources.workspace import materialize
+
 
 def _turned(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("b").alias("a"), F.col("a").alias("b"))
@@ -12,7 +14,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Links every larger neighbour of a node to the smallest one among the node and its neighbours."""
     both = edges.unionByName(_turned(edges))
     low = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-    return both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+    return both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -26,20 +28,20 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
     """node and root, the smallest node that it reaches, for every node of edges (a, b).
 
     Alternates two steps that hang nodes on ever smaller neighbours until only stars are
-    left, so a chain of n links takes about log n rounds. Every round is checkpointed;
-    only a count and a checksum of the links come back to the driver. Nulls and loops link
+    left, so a chain of n links takes about log n rounds. Every round's links are written to
+    shared storage; only their count and a checksum come back to the driver. Nulls and loops link
     nothing, but a node that is linked only to itself is its own root.
     """
-    edges = edges.where("a IS NOT NULL AND b IS NOT NULL").select("a", "b")
+    edges = materialize(edges.where("a IS NOT NULL AND b IS NOT NULL").select("a", "b"), "edges")
     alone = edges.where("a = b").select(F.col("a").alias("node"), F.col("b").alias("root"))
-    links = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    links = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     state = None
     while True:
         now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first()
         if now == state or now[0] == 0:
             break
         state = now
-        links = _small_star(_large_star(links)).checkpoint()
+        links = materialize(_small_star(_large_star(links)), "links")
     roots = links.select(F.col("a").alias("node"), F.col("b").alias("root"))
     own = links.select(F.col("b").alias("node"), F.col("b").alias("root"))
     return roots.unionByName(own).unionByName(alone).groupBy("node").agg(F.min("root").alias("root"))

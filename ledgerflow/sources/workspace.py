@@ -11,7 +11,7 @@ temporary one, which is then also set as its checkpoint folder.
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -40,3 +40,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     root = shared_root(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder on shared storage and read it back.
+
+    This cuts the lineage: a lost executor costs the running step only. Spark also knows the
+    table's size when it plans a join.
+    """
+    path = new_workspace(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
