@@ -9,8 +9,10 @@ several times its size, so two sketches with one bit of count ("twice or more")
    share one. Tasks send the cells they met, and the merged cells met twice are broadcast.
    An anchor's count is never below that of its windows, and a cell's never below that of its
    anchors: no repeated window is lost.
-2. Windows whose cells all count two or more are grouped exactly, by 128-bit hashes.
-   Documents without such a window are finished where they are read.
+2. Windows whose cells all count two or more are grouped exactly, by 96-bit hashes.
+
+Only documents that lose words are shuffled with their texts; all others are finished where
+they are read.
 
 The sketches grow with the corpus up to ``MOST_CELLS`` cells each. Beyond that they fill up
 and more windows are grouped exactly; results stay the same.
@@ -24,8 +26,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import materialize, read_documents
+from ledgerflow.llm.tables import id_bits, read_documents
 from ledgerflow.llm.words import by_bytes, mix, word_hashes
+from ledgerflow.sources.workspace import materialize
 
 WINDOW, ANCHOR = 13, 6
 SKETCHES = 2
@@ -33,7 +36,7 @@ SHARD = 24
 MOST_CELLS = 1 << 30
 NO_ID = 2**63 - 1
 RESULT = "doc_id long, n_words long, n_removed long, kept_sha256 string"
-HIT = "h1 long, h2 long, doc_id long, place long"
+HIT = "h1 long, h2 int, doc_id long, place long"
 
 
 def _scales(seed: int, n: int) -> np.ndarray:
@@ -151,30 +154,40 @@ def _digest(words: list[bytes]) -> str:
     return sha256(b" ".join(words)).hexdigest()
 
 
-def _scan(sketch, power: int, want: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """``hits``: windows to group. ``open``: texts that have some. ``done``: results of all other texts."""
+def _hits(sketch, power: int, marked: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The windows that the sketches can't rule out, with their hashes and places."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in by_bytes(batch, "text"):
                 w = Windows(part["text"])
                 found = w.repeated(sketch.value, power)
-                marks, ids = _row_marks(w), part["doc_id"]
-                if want == "hits":
-                    row, start = w.row[found], w.start[found]
-                    place = (marks[row] << 32) | (start - w.at[row])
-                    keys = [_runs(w.hashes, WINDOW, seed)[start].view(np.int64) for seed in (3, 4)]
-                    own = ids.fill_null(NO_ID).take(pa.array(row))
-                    yield pa.RecordBatch.from_arrays([*map(pa.array, keys), own, pa.array(place)], ["h1", "h2", "doc_id", "place"])
-                    continue
-                touched = np.zeros(part.num_rows, bool)
-                touched[w.row[found]] = True
-                rows = part.filter(pa.array(touched if want == "open" else ~touched))
-                if want == "open":
-                    yield pa.RecordBatch.from_arrays([rows["doc_id"], rows["text"], pa.array(marks[touched])], ["doc_id", "text", "mark"])
+                row, start = w.row[found], w.start[found]
+                place = start - w.at[row]
+                if marked:
+                    place |= _row_marks(w)[row] << 32
+                h1, h2 = (_runs(w.hashes, WINDOW, seed)[start] for seed in (3, 4))
+                own = part["doc_id"].fill_null(NO_ID).take(pa.array(row))
+                columns = [pa.array(h1.view(np.int64)), pa.array((h2 >> np.uint64(32)).astype(np.uint32).view(np.int32)), own, pa.array(place)]
+                yield pa.RecordBatch.from_arrays(columns, ["h1", "h2", "doc_id", "place"])
+
+    return run
+
+
+def _texts(losing, marked: bool, want: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Texts of documents that may lose words (``want``), or the results of all others."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cell = batch["cell"].to_numpy()
+            hit = (losing.value[cell >> 3] >> (cell & 7).astype(np.uint8) & 1).astype(bool)
+            for part in by_bytes(batch.filter(pa.array(hit == want)), "text"):
+                if want:
+                    marks = _row_marks(Windows(part["text"])) if marked else np.zeros(part.num_rows, np.int64)
+                    yield pa.RecordBatch.from_arrays([part["doc_id"], part["text"], pa.array(marks)], ["doc_id", "text", "mark"])
                 else:
-                    words = [(t or "").encode().split() for t in rows["text"].to_pylist()]
-                    yield _results(rows["doc_id"], words, [None] * len(words))
+                    words = [(t or "").encode().split() for t in part["text"].to_pylist()]
+                    yield _results(part["doc_id"], words, [None] * len(words))
 
     return run
 
@@ -211,11 +224,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     used. An empty table gives an empty result.
     """
     docs = docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text")
+    share = docs.sparkSession.sparkContext.broadcast
     bits, power = repeat_sketch(docs)
-    sketch = docs.sparkSession.sparkContext.broadcast(bits)
-    scan = lambda want, schema: docs.mapInArrow(_scan(sketch, power, want), schema)
-    hits = scan("hits", HIT)
-    first = hits.groupBy("h1", "h2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
+    marked = not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+    hits = docs.mapInArrow(_hits(share(bits), power, marked), HIT)
+    first = hits.groupBy("h1", "h2").agg(F.min("doc_id").alias("first"))
     starts = (
         hits.join(first, ["h1", "h2"])
         .where("doc_id > first")
@@ -223,10 +236,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.col("place").bitwiseAND(F.lit(0xFFFFFFFF))).alias("starts"))
     )
     starts = materialize(starts, "repeats")
-    texts = scan("open", "doc_id long, text string, mark long")
-    same = (F.coalesce("doc_id", F.lit(NO_ID)) == F.col("id")) & (F.col("mark") == F.col("own"))
-    rest = texts.join(starts, same, "left").select("doc_id", "text", "starts").mapInArrow(_finish, RESULT)
-    return scan("done", RESULT).unionByName(rest)
+    cell, losing = id_bits(starts, "id")
+    key = F.coalesce("doc_id", F.lit(NO_ID))
+    texts, losing = docs.withColumn("cell", cell(key)), share(losing)
+    open_texts = texts.mapInArrow(_texts(losing, marked, True), "doc_id long, text string, mark long")
+    rest = open_texts.join(starts, (key == F.col("id")) & (F.col("mark") == F.col("own")), "left")
+    return texts.mapInArrow(_texts(losing, marked, False), RESULT).unionByName(rest.select("doc_id", "text", "starts").mapInArrow(_finish, RESULT))
 
 
 def without_repeats(spark, data_dir: str) -> DataFrame:
