@@ -54,8 +54,8 @@ def crc32c(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
     blocks = -(-sizes // BLOCK)
     ends = np.cumsum(blocks)
     padded = np.zeros(int(blocks.sum()) * BLOCK, np.uint8)
-    place = np.repeat(ends * BLOCK - edges[1:], sizes) + np.arange(edges[0], edges[-1])
-    padded[place] = data[edges[0] : edges[-1]]
+    for end, a, b in zip((ends * BLOCK).tolist(), edges[:-1].tolist(), edges[1:].tolist()):
+        padded[end - b + a : end] = data[a:b]
     columns = padded.view("<u2").reshape(-1, BLOCK // 2).T
     rest, table = np.zeros(len(padded) // BLOCK, np.uint32), _table()
     for column in np.ascontiguousarray(columns):

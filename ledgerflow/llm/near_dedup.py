@@ -7,14 +7,16 @@ least ``percent`` of their union are linked, and linked documents form groups.
    gives one band key. Only the low ``BITS`` bits of the minima are kept, packed in longs.
 2. Equal sets collapse to one representative.
 3. Within each band key, everyone is compared with the smallest member. Counting equal
-   lanes of the packed bits, corrected for lanes equal by chance, estimates the similarity;
-   pairs that may reach the threshold are confirmed on the full sets.
-4. Where a band key still holds several groups, its members are compared with each other in
-   blocks of bounded size, again by bits first. So a pair that shares a band key and is
-   linked always ends up in one group, and large groups of copies never form all pairs.
+   lanes of the packed bits, corrected for lanes equal by chance, estimates the similarity.
+   Pairs that are at least remotely alike (``ALIKE``) connect into clusters.
+4. A cluster's full sets meet in one task, or in one task for every two blocks if the cluster
+   is large. There, links are followed from document to document: the bits rule out most
+   pairs, and the full sets decide on the rest. No pairs leave the task, only each document's
+   group.
 
 With 48 bands of 6 minima, a pair at exactly 0.8 shares no band key with a probability of
-5e-7. The estimate's standard error there is 0.03 and its margin 0.15.
+5e-7, and shares 12 on average. Its two documents are in one cluster unless the smallest member of all
+these keys is unlike one of them.
 """
 
 from collections.abc import Callable, Iterator
@@ -25,15 +27,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import materialize, read_documents
+from ledgerflow.llm.tables import id_bits, read_documents
 from ledgerflow.llm.words import by_bytes, mix, word_hashes
 from ledgerflow.operators.components import smallest_reachable
-from ledgerflow.sources.workspace import ensure_checkpoint_dir
+from ledgerflow.sources.workspace import materialize
 
 BANDS, ROWS, BITS = 48, 6, 2
 LANES = BANDS * ROWS
-MARGIN = 0.15
-BLOCK = 1000
+ALIKE, MARGIN = 0.3, 0.12
+BLOCK = 2_000_000
 LOW_LANES = 0x5555555555555555
 SET_KEY = ["set_sum", "set_xor", "n_shingles"]
 SIGNATURE = "doc_id long, n_shingles long, set_sum long, set_xor long, bands array<long>, bits array<long>"
@@ -104,10 +106,14 @@ def _lists(rows: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(rows.reshape(-1).view(np.int64)))
 
 
-def _full_sets(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _full_sets(width: int, wanted) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Full sets of the rows whose ``cell`` is marked in the bit map ``wanted``."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in by_bytes(batch, "text", 1 << 21):
+            cell = batch["cell"].to_numpy()
+            marked = batch.filter(pa.array((wanted.value[cell >> 3] >> (cell & 7).astype(np.uint8) & 1).astype(bool)))
+            for part in by_bytes(marked, "text", 1 << 21):
                 sets = list(shingle_sets(part["text"], width))
                 offsets = np.cumsum([0, *map(len, sets)], dtype=np.int32)
                 values = pa.array(np.concatenate(sets).view(np.int64))
@@ -125,43 +131,57 @@ def estimated_similarity(x: Column, y: Column) -> Column:
     return (1 - reduce(Column.__add__, unequal) / LANES - chance) / (1 - chance)
 
 
-def _may_link(n: Column, m: Column, percent: int) -> Column:
-    return 100 * F.least(n, m) >= percent * F.greatest(n, m)
+def _groups(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Each document's group, named by its smallest member, among the documents of one task."""
+    chance = 2.0**-BITS
+    least = (percent / 100 - MARGIN) * (1 - chance) + chance
 
+    def run(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("rep").combine_chunks()
+        bits = rows["bits"].chunk(0).flatten().to_numpy().view(np.uint64).reshape(len(rows), -1)
+        sets = rows["shingles"].chunk(0)
+        edges = np.concatenate([[0], np.cumsum(sets.value_lengths().to_numpy())])
+        values, sizes = sets.flatten().to_numpy(), np.diff(edges)
+        root = np.full(len(rows), -1)
+        index = None
+        for first in range(len(rows)):
+            if root[first] >= 0:
+                continue
+            root[first], queue = first, [first]
+            while queue:
+                d = queue.pop()
+                free = np.flatnonzero(root < 0)
+                free = free[100 * np.minimum(sizes[free], sizes[d]) >= percent * np.maximum(sizes[free], sizes[d])]
+                unlike = bits[free] ^ bits[d]
+                lanes = np.bitwise_count((unlike | (unlike >> np.uint64(1))) & np.uint64(LOW_LANES)).sum(axis=1)
+                free = free[1 - lanes / LANES >= least]
+                if not len(free):
+                    continue
+                if index is None or len(index[2]) > 2 * (root < 0).sum():
+                    index = _inverted(values, edges, np.flatnonzero(root < 0))
+                both = _overlaps(values[edges[d] : edges[d + 1]], index, len(rows))[free]
+                near = free[100 * both >= percent * (sizes[free] + sizes[d] - both)]
+                root[near] = first
+                queue += near.tolist()
+        ids = rows["rep"].to_numpy()
+        return pa.table({"rep": ids, "root": ids[root], "blocks": rows["blocks"]})
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets overlap enough."""
-    ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "near-ids")
-    sets = materialize(docs.join(ids, "doc_id", "left_semi").mapInArrow(_full_sets(width), "doc_id long, shingles array<long>"), "near-sets")
-    one = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
-    other = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
-    both = F.size(F.array_intersect("x", "y"))
-    joined = pairs.select("a", "b").join(one, "a").join(other, "b")
-    return joined.where(100 * both >= percent * (F.size("x") + F.size("y") - both)).select("a", "b")
+    return run
 
 
-def _in_blocks(percent: int) -> Callable:
-    """Pairs of one block pair that are in different groups and may be linked, by their bits."""
-    least = (percent / 100 - MARGIN) * (1 - 2.0**-BITS) + 2.0**-BITS
+def _inverted(values: np.ndarray, edges: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shingles of some rows in order, and the row of each."""
+    n = edges[rows + 1] - edges[rows]
+    at = np.repeat(edges[rows] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+    order = np.argsort(values[at], kind="stable")
+    return values[at][order], np.repeat(rows, n)[order], rows
 
-    def run(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("rep")
-        ids, root, n = (rows[c].to_numpy() for c in ("rep", "root", "n_shingles"))
-        bits = np.stack(rows["bits"].to_numpy()).astype(np.int64).view(np.uint64)
-        a, b = [], []
-        for i in range(len(ids) - 1):
-            rest = slice(i + 1, None)
-            near = (root[rest] != root[i]) & (100 * np.minimum(n[rest], n[i]) >= percent * np.maximum(n[rest], n[i]))
-            j = np.flatnonzero(near) + i + 1
-            d = bits[j] ^ bits[i]
-            unequal = np.bitwise_count((d | (d >> np.uint64(1))) & np.uint64(LOW_LANES)).sum(axis=1)
-            j = j[1 - unequal / LANES >= least]
-            a.append(np.full(len(j), ids[i]))
-            b.append(ids[j])
-        none = [np.zeros(0, np.int64)]
-        return pa.table({"a": np.concatenate(a + none), "b": np.concatenate(b + none)})
 
-    return run
+def _overlaps(own: np.ndarray, index: tuple[np.ndarray, np.ndarray, np.ndarray], n_rows: int) -> np.ndarray:
+    """How many shingles each row of the index shares with the set ``own``."""
+    low, high = np.searchsorted(index[0], own), np.searchsorted(index[0], own, "right")
+    n = high - low
+    return np.bincount(index[1][np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())], minlength=n_rows)
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -173,7 +193,6 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     is kept. Rows that share a doc_id count as one document. Other columns are not used. An
     empty table gives an empty result.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = materialize(docs.mapInArrow(_signatures(width), SIGNATURE), "near-signatures")
     texts = docs.where("doc_id IS NOT NULL")
@@ -188,43 +207,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     keys = sets.select("rep", F.explode("bands").alias("key"))
     hubs = keys.groupBy("key").agg(F.min("rep").alias("hub"), F.count(F.lit(1)).alias("members")).where("members > 1")
     spokes = keys.join(hubs, "key").where("rep != hub").select("rep", "hub").distinct()
-    a = sets.select(F.col("rep").alias("hub"), F.col("bits").alias("x"), F.col("n_shingles").alias("n"))
-    b = sets.select("rep", F.col("bits").alias("y"), F.col("n_shingles").alias("m"))
-    estimate = estimated_similarity(F.col("x"), F.col("y"))
-    pairs = materialize(
-        spokes.join(b, "rep")
-        .join(a, "hub")
-        .where(_may_link(F.col("n"), F.col("m"), percent))
-        .select(F.col("hub").alias("a"), F.col("rep").alias("b"), estimate.alias("estimate"))
-        .where(F.col("estimate") >= percent / 100 - MARGIN),
-        "near-pairs",
-    )
-    best = pairs.groupBy("b").agg(F.max_by("a", "estimate").alias("a"))
-    links = materialize(_confirmed(best, texts, width, percent), "near-links")
-    roots = materialize(smallest_reachable(links), "near-roots")
-    apart = _apart(pairs.select("a", "b").join(best, ["a", "b"], "left_anti"), roots)
-    links, roots = _extended(apart, links, roots, texts, width, percent)
-
-    grouped = sets.join(roots, F.col("rep") == F.col("node"), "left").withColumn("root", F.coalesce("root", "rep"))
-    crowd = (
-        grouped.select("root", F.explode("bands").alias("key"))
-        .groupBy("key")
-        .agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("members"))
-        .where("members > 2 AND low != high")
-        .select("key", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks"))
-    )
-    own = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
-    dealt = (
-        grouped.select("rep", "root", "n_shingles", "bits", F.explode("bands").alias("key"))
-        .join(crowd, "key")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "rep", "root", "n_shingles", "bits")
-    )
-    more = materialize(dealt.groupBy("key", "i", "j").applyInArrow(_in_blocks(percent), "a long, b long").distinct(), "near-rest")
-    links, roots = _extended(more, links, roots, texts, width, percent)
+    x = sets.select(F.col("rep").alias("hub"), F.col("bits").alias("x"))
+    y = sets.select("rep", F.col("bits").alias("y"))
+    alike = spokes.join(y, "rep").join(x, "hub").where(estimated_similarity(F.col("x"), F.col("y")) >= ALIKE)
+    clusters = materialize(smallest_reachable(alike.select(F.col("hub").alias("a"), F.col("rep").alias("b"))), "near-clusters")
+    roots = materialize(_grouped(clusters, sets, texts, width, percent), "near-roots")
 
-    of_set = sets.select(*SET_KEY, "rep").join(roots, F.col("rep") == F.col("node"), "left").select(*SET_KEY, F.coalesce("root", "rep").alias("root"))
+    of_set = sets.select(*SET_KEY, "rep").join(roots, "rep", "left").select(*SET_KEY, F.coalesce("root", "rep").alias("root"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id"))
     return (
         signed.select("doc_id", *SET_KEY)
@@ -234,20 +223,25 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
 
 
-def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
-    """The pairs whose two documents are not yet in one group."""
-    at = lambda c: roots.select(F.col("node").alias(c), F.col("root").alias(f"root_{c}"))
-    joined = pairs.join(at("a"), "a", "left").join(at("b"), "b", "left")
-    return joined.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
-
-
-def _extended(pairs: DataFrame, links: DataFrame, roots: DataFrame, texts: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Links and group roots after confirming more pairs."""
-    pairs = materialize(pairs, "near-open")
-    if pairs.isEmpty():
-        return links, roots
-    links = materialize(links.unionByName(_confirmed(pairs, texts, width, percent)), "near-links")
-    return links, materialize(smallest_reachable(links), "near-roots")
+def _grouped(clusters: DataFrame, sets: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """rep and root (the smallest document of its group) of all documents in clusters of (node, root)."""
+    cell, wanted = id_bits(clusters, "node")
+    shared = texts.sparkSession.sparkContext.broadcast(wanted)
+    full = texts.select("doc_id", "text", cell(F.col("doc_id")).alias("cell")).mapInArrow(_full_sets(width, shared), "doc_id long, shingles array<long>")
+    members = clusters.select(F.col("node").alias("rep"), F.col("root").alias("cluster")).join(sets.select("rep", "n_shingles", "bits"), "rep")
+    blocks = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks"))
+    members = members.join(blocks, "cluster").join(full.dropDuplicates(["doc_id"]), F.col("rep") == F.col("doc_id"))
+    own = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
+    dealt = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.greatest(F.col("blocks") - 2, F.lit(0)))))
+    other = F.col("other") + ((F.col("other") >= F.col("own")) & (F.col("blocks") > 1)).cast("int")
+    dealt = dealt.select("cluster", F.least("own", other).alias("i"), F.greatest("own", other).alias("j"), "rep", "blocks", "bits", "shingles")
+    found = materialize(dealt.groupBy("cluster", "i", "j").applyInArrow(_groups(percent), "rep long, root long, blocks int"), "near-groups")
+    whole = found.where("blocks = 1").select("rep", "root")
+    split = found.where("blocks > 1")
+    if split.isEmpty():
+        return whole
+    joined = smallest_reachable(split.select(F.col("rep").alias("a"), F.col("root").alias("b")))
+    return whole.unionByName(joined.withColumnRenamed("node", "rep"))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

@@ -1,12 +1,10 @@
 """SentencePiece encoding that keeps the place of every piece in the original text, and decoding.
 
-Texts are normalised by the model's compiled character map (``charmap``). The normalised
-text is cut before each mark that follows another character. No piece of the vocabulary
-spans such a place, so the parts can be encoded on their own, and each distinct part only
-once per worker. Piece lengths then project through the alignment to spans of the text.
+Texts are normalised by the model's compiled character map (``charmap``), which records for
+each byte where it came from. The normalised text is cut into pieces, and their lengths
+project through that alignment to spans of the text.
 """
 
-import re
 from collections.abc import Callable, Iterator
 from functools import cache
 from hashlib import sha256
@@ -18,10 +16,9 @@ from sentencepiece import SentencePieceProcessor
 
 from ledgerflow.llm.charmap import MARK, Normalizer
 from ledgerflow.llm.tables import read_documents
-from ledgerflow.llm.vocab import Memo, share_file, tokenizer_file
+from ledgerflow.llm.vocab import share_file, tokenizer_file
 from ledgerflow.llm.words import by_bytes
 
-PART = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 #: Normaliser settings, appended to a serialized model: no character map, no leading mark, all spaces kept.
 PLAIN = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
@@ -37,16 +34,11 @@ class Encoder:
         self.sizes = np.array([1 if plain.is_byte(i) else len(p.encode()) for i, p in enumerate(names)])
         self.source_sizes = self.sizes - np.array([2 * p.count(MARK) for p in names])
         self.unknown = plain.unk_id()
-        self.in_parts = not any(re.search(f"[^{MARK}]{MARK}", p) for p in names)
-        self.memo = Memo(lambda parts: [np.array(ids, np.int32).tobytes() for ids in plain.encode(parts, num_threads=1)])
-
-    def parts(self, normalized: str) -> list[str]:
-        return PART.findall(normalized) if self.in_parts else [normalized] if normalized else []
+        self.plain = plain
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of the pieces of each text, without an end id."""
-        parts = [self.parts(self.normalizer.text(t)) for t in texts]
-        return [np.frombuffer(ids, np.int32) for ids in self.memo.joined(parts)]
+        return self.plain.encode(list(map(self.normalizer.text, texts)), return_type="numpy", num_threads=1)
 
     def spans(self, text: str, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First and end byte in ``text`` of each piece.

@@ -11,11 +11,14 @@ task writes files of its own name, and the manifest lists those of the attempts
 succeeded. Files of lost attempts are never read.
 """
 
+import json
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +28,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerflow.llm.checksums import crc32c, masked
-from ledgerflow.llm.tables import materialize, read_documents
+from ledgerflow.llm.tables import read_documents
 from ledgerflow.llm.vocab import Memo, share_file, tokenizer_file
-from ledgerflow.llm.words import by_bytes
-from ledgerflow.sources.workspace import new_workspace
+from ledgerflow.llm.words import by_bytes, span_hashes, text_bytes, word_edges
+from ledgerflow.sources.workspace import materialize, new_workspace
 
 MANIFEST = "file string, first_id long, last_id long, n_records long, n_tokens long"
 NO_ID = -(2**63)
@@ -65,37 +68,130 @@ def unframe(data: bytes, starts: np.ndarray) -> list[bytes]:
     return [data[x + FRAME : y - 4] for x, y in zip(a.tolist(), b.tolist())]
 
 
+#: Kinds of bytes: 1 ASCII letter, 2 digit, 3 other visible sign, 4 all else; and white space, 0.
+KINDS = np.full(256, 4, np.uint8)
+KINDS[[0x20, *range(0x09, 0x0E)]] = 0
+KINDS[0x21:0x7F] = 3
+KINDS[0x30:0x3A] = 2
+KINDS[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = 1
+KINDS[0x27] = 4
+
+
+def word_parts(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of runs of letters, single digits and runs of signs within words.
+
+    Letters are those of ASCII and Latin-1. A word with an apostrophe or any other character
+    stays whole.
+    """
+    starts, ends = word_edges(data, rows)
+    kinds = KINDS[data]
+    lead = np.flatnonzero(data[:-1] == 0xC3)
+    lead = lead[(data[lead + 1] != 0x97) & (data[lead + 1] != 0xB7)]
+    kinds[lead] = kinds[lead + 1] = 1
+    strange = np.zeros(len(data) + 1, np.int32)
+    np.cumsum(kinds == 4, dtype=np.int32, out=strange[1:])
+    whole = strange[ends] > strange[starts]
+    inner = np.zeros(len(data) + 1, np.int8)
+    inner[starts[~whole]] = 1
+    inner[ends[~whole]] -= 1
+    first = np.zeros(len(data) + 1, bool)
+    first[1:-1] = (kinds[1:] != kinds[:-1]) | (kinds[1:] == 2)
+    first &= np.cumsum(inner, dtype=np.int8).view(bool)
+    last = first.copy()
+    last[starts], last[ends], first[starts] = False, True, True
+    last[np.intersect1d(starts, ends, assume_unique=True)] = True
+    return np.flatnonzero(first), np.flatnonzero(last)
+
+
+class WordIds:
+    """Ids of texts, for tokenizers that never join words over white space.
+
+    Most of a tokenizer's time goes to words that it met before. Each distinct word of a batch
+    is looked up once, and only new ones are encoded. Where the tokenizer lower-cases and then
+    splits words by a pattern, ``word_parts`` splits plain ones the same way first, so that case
+    and punctuation don't make new words.
+    """
+
+    PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+
+    def __init__(self, tokenizer: bytes):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.whole = Tokenizer.from_buffer(tokenizer)
+        self.whole.encode_special_tokens = True
+        self.width = 2 if self.whole.get_vocab_size() <= 1 << 16 else 4
+        settings = json.loads(tokenizer)
+        steps = [n["type"] for n in (settings["normalizer"] or {}).get("normalizers", [])]
+        splits = (settings["pre_tokenizer"] or {}).get("pretokenizers", [{}])
+        pattern = splits[0].get("pattern", {}).get("Regex", "")
+        self.split = steps == ["NFC", "Replace", "Lowercase"] and pattern.endswith(r"[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+        if self.split:
+            settings["normalizer"], settings["pre_tokenizer"]["pretokenizers"] = None, splits[1:]
+            settings["pre_tokenizer"]["pretokenizers"].insert(0, {"type": "CharDelimiterSplit", "delimiter": " "})
+            self.parts = Tokenizer.from_str(json.dumps(settings | {"added_tokens": []}))
+            suffix, vocab = settings["model"]["end_of_word_suffix"] or "", self.parts.get_vocab()
+            self.last = np.zeros(max(vocab.values()) + 1, bool)
+            self.last[[i for token, i in vocab.items() if suffix and token.endswith(suffix)]] = True
+        self.known = Memo(self.new)
+
+    def encoded(self, tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
+        kind = f"<u{self.width}"
+        return (np.array(e.ids, kind).tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False))
+
+    def encoded_parts(self, parts: list[str]) -> Iterator[bytes]:
+        """As ``encoded``, for parts that are one word each: all at once, told apart by the ids that end a word."""
+        ids = np.array(self.parts.encode(" ".join(parts), add_special_tokens=False).ids, f"<u{self.width}")
+        ends = np.flatnonzero(self.last[ids]) + 1
+        if len(ends) != len(parts):
+            return self.encoded(self.parts, parts)
+        raw, at = ids.tobytes(), [0, *(ends * self.width).tolist()]
+        return (raw[a:b] for a, b in pairwise(at))
+
+    def new(self, words: list[str]) -> list[bytes]:
+        plain = [self.split and "'" not in w and self.PLAIN.fullmatch(w) is not None for w in words]
+        rest = self.encoded(self.whole, [w for w, p in zip(words, plain) if not p])
+        parts = self.encoded_parts([w.lower() for w, p in zip(words, plain) if p]) if any(plain) else iter(())
+        return [next(parts if p else rest) for p in plain]
+
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, and where each text's ids start, with the end last."""
+        data, rows = text_bytes(texts)
+        starts, ends = (word_parts if self.split else word_edges)(data, rows)
+        raw = data.tobytes()
+        _, one, word = np.unique(span_hashes(data, starts, ends, lower=self.split), return_index=True, return_inverse=True)
+        found = self.known([raw[a:b].decode() for a, b in zip(starts[one].tolist(), ends[one].tolist())])
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // self.width
+        first, n = np.cumsum(sizes) - sizes, sizes[word]
+        edges = np.concatenate([[0], np.cumsum(n)])
+        place = np.repeat(first[word] - edges[:-1], n) + np.arange(edges[-1])
+        return np.frombuffer(b"".join(found), f"<u{self.width}")[place], edges[np.searchsorted(starts, rows)]
+
+
 @cache
-def _word_ids(tokenizer: bytes) -> tuple[Memo, int]:
-    """Ids of words as bytes, and bytes per id. Only for tokenizers that never join words over a blank."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    encoder = Tokenizer.from_buffer(tokenizer)
-    encoder.encode_special_tokens = True
-    width = 2 if encoder.get_vocab_size() <= 1 << 16 else 4
-    ids = lambda words: [np.array(e.ids, f"<u{width}").tobytes() for e in encoder.encode_batch_fast(words, add_special_tokens=False)]
-    return Memo(ids), width
+def _word_ids(tokenizer: bytes) -> WordIds:
+    return WordIds(tokenizer)
 
 
 def _written(folder: str, tokenizer, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo, width = _word_ids(tokenizer.value)
+        words = _word_ids(tokenizer.value)
+        width = words.width
         end = np.array([end_id], f"<u{width}").tobytes()
         store, path = FileSystem.from_uri(folder)
         name = f"{path}/{uuid.uuid4().hex}"
         out, starts, ids, tokens, at = None, [np.zeros(1, np.int64)], [], 0, 0
         for batch in batches:
-            for part in by_bytes(batch, "text", 1 << 21):
+            for part in by_bytes(batch, "text"):
                 if out is None:
                     store.create_dir(path, recursive=True)
                     out = store.open_output_stream(f"{name}.records")
-                texts = [(t or "").replace("\n", " ").split(" ") for t in part["text"].to_pylist()]
                 own = part["doc_id"].fill_null(NO_ID).to_numpy()
-                encoded = memo.joined(texts)
-                data, edges = frame([i.tobytes() + bytes([width]) + e + end for i, e in zip(own.astype("<i8"), encoded)])
+                encoded, rows = words.ids(part["text"])
+                heads = [i.tobytes() + bytes([width]) for i in own.astype("<i8")]
+                data, edges = frame([h + encoded[a:b].tobytes() + end for h, a, b in zip(heads, rows[:-1], rows[1:])])
                 out.write(data)
                 starts.append(edges[1:] + at)
                 at += len(data)
-                tokens += sum(map(len, encoded)) // width + len(encoded)
+                tokens += len(encoded) + len(own)
                 ids += [own[0], own[-1]]
         if out is not None:
             out.close()

@@ -1,20 +1,31 @@
-"""Tables that corpus jobs keep between their steps.
+"""Reading corpus tables, and skipping most rows of a table that a join will drop."""
 
-A table written to the shared checkpoint folder cuts the lineage: a lost executor
-costs the running step only, and Spark knows the table's size when it plans a join.
-"""
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-
-from ledgerflow.sources.workspace import new_workspace
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
-def materialize(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` to a fresh folder on shared storage and read it back."""
-    path = new_workspace(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+MOST_BITS = 1 << 30
+
+
+def id_bits(rows: DataFrame, key: str) -> tuple[Callable[[Column], Column], np.ndarray]:
+    """A bit map of the keys in ``rows``, and the function from a key to its bit.
+
+    The map has 16 bits or more for each key, up to ``MOST_BITS``. It lets a scan skip most rows
+    that a later join would drop; a few strange keys share a bit with one in ``rows``.
+    """
+    size = min(MOST_BITS, 1 << max(15, (16 * rows.count()).bit_length()))
+    cell = lambda k: F.pmod(F.xxhash64(k), F.lit(size))
+    bits = np.zeros(size // 8, np.uint8)
+    marked = rows.select((cell(F.col(key)) + 1).alias("cell"))  # Spark's bit maps count from 1
+    parts = marked.groupBy(F.bitmap_bucket_number("cell").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bits"))
+    for row in parts.toLocalIterator():
+        part = np.frombuffer(row["bits"], np.uint8)
+        bits[(row["part"] - 1) * len(part) : row["part"] * len(part)] = part
+    return cell, bits

@@ -15,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.labelled import held_out, labelled_sample
-from ledgerflow.llm.tables import materialize, read_documents
+from ledgerflow.llm.tables import read_documents
 from ledgerflow.llm.words import by_bytes, text_bytes
+from ledgerflow.sources.workspace import materialize
 
 #: Letters that a sign can stand for.
 SIGNS = {
@@ -130,38 +132,40 @@ class ToxicityModel:
     cost: np.ndarray
     lexicon: dict[str, float]
     unit: np.ndarray = field(default_factory=lambda: np.zeros(TOP + 1))
-    known: dict[str, tuple[str, ...]] = field(default_factory=dict)
-    weights: dict[str, float] = field(default_factory=dict)
+    known: dict[str, tuple[tuple[float, str], ...]] = field(default_factory=dict)
 
-    def plain(self, token: str) -> tuple[str, ...]:
+    def plain(self, token: str) -> list[str]:
         """The words behind one lower-case token."""
-        if len(self.known) > 500_000:
-            self.known.clear()
-        if token not in self.known:
-            core = token.strip(EDGE)
-            start = token[: len(token) - len(token.lstrip(EDGE))][-1:]
-            core = start + core if start in SIGNS and start else core
-            words = restore(core, self.cost).split() if DISGUISED.search(core) else [core.strip(EDGE)]
-            self.known[token] = tuple(w for w in words if w)
-        return self.known[token]
+        core = token.strip(EDGE)
+        start = token[: len(token) - len(token.lstrip(EDGE))][-1:]
+        core = start + core if start in SIGNS and start else core
+        return restore(core, self.cost).split() if DISGUISED.search(core) else [core] if core else []
+
+    def spelled(self, tokens: list[str]) -> list[str]:
+        """The words behind three single characters or more in a row."""
+        lengths = bytes(map(min, map(len, tokens), repeat(2)))
+        runs = (" ".join(tokens[m.start() : m.end()]) for m in SINGLES.finditer(lengths))
+        return [w for run in runs for w in restore(run, self.cost).split()]
 
     def words(self, text: str) -> set[str]:
         """The distinct words of a text, in lower case and restored."""
         tokens = text.lower().split()
-        found = {w for t in set(tokens) for w in self.plain(t)}
-        for m in SINGLES.finditer(bytes([min(len(t), 2) for t in tokens])):
-            found.update(restore(" ".join(tokens[m.start() : m.end()]), self.cost).split())
-        return found
-
-    def weight(self, word: str) -> float:
-        if len(self.weights) > 500_000:
-            self.weights.clear()
-        if word not in self.weights:
-            self.weights[word] = max(self.lexicon.get(f, 0.0) for f in _features(word))
-        return self.weights[word]
+        return {w for t in set(tokens) for w in self.plain(t)}.union(self.spelled(tokens))
+
+    def marks(self, words: list[str]) -> tuple[tuple[float, str], ...]:
+        """The words that the lexicon knows, with their weights."""
+        found = ((max(self.lexicon.get(f, 0.0) for f in _features(w)), w) for w in words)
+        return tuple(m for m in found if m[0])
 
     def strongest(self, text: str) -> list[float]:
-        top = sorted((w for w in map(self.weight, self.words(text)) if w), reverse=True)[:TOP]
+        if len(self.known) > 1_500_000:
+            self.known.clear()
+        tokens = text.lower().split()
+        distinct, known = set(tokens), self.known
+        for t in distinct.difference(known):
+            known[t] = self.marks(self.plain(t))
+        found = {m for marks in filter(None, map(known.get, distinct)) for m in marks}.union(self.marks(self.spelled(tokens)))
+        top = [weight for weight, _ in sorted(found, reverse=True)[:TOP]]
         return top + [0.0] * (TOP - len(top))
 
     def scores(self, texts: list[str]) -> np.ndarray:
@@ -170,7 +174,7 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(top @ self.unit[:-1] + self.unit[-1])))
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"known": {}, "weights": {}}
+        return self.__dict__ | {"known": {}}
 
 
 def _counted(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -22,17 +22,17 @@ def share_file(spark: SparkSession, path: str) -> Broadcast:
 
 
 class Memo:
-    """Remembers the bytes made for a word; missing ones are made together. Forgets all beyond ``most`` words."""
+    """Remembers the bytes made for each word; missing ones are made together. Forgets all beyond ``most`` words."""
 
-    def __init__(self, make: Callable[[list[str]], Iterable[bytes]], most: int = 1_000_000):
+    def __init__(self, make: Callable[[list[str]], Iterable[bytes]], most: int = 1_500_000):
         self.make, self.most, self.known = make, most, {}
 
-    def joined(self, rows: list[list[str]]) -> list[bytes]:
-        """For each row, the bytes of its words one after another."""
+    def __call__(self, words: list[str]) -> list[bytes]:
         if len(self.known) > self.most:
             self.known.clear()
-        get = self.known.get
-        found = [list(map(get, row)) for row in rows]
-        new = list({w for row, values in zip(rows, found) if None in values for w, v in zip(row, values) if v is None})
-        self.known.update(zip(new, self.make(new)))
-        return [b"".join(map(get, row) if None in values else values) for row, values in zip(rows, found)]
+        found = list(map(self.known.get, words))
+        if None in found:
+            new = list({w for w, v in zip(words, found) if v is None})
+            self.known.update(zip(new, self.make(new)))
+            found = list(map(self.known.get, words))
+        return found

@@ -75,6 +75,11 @@ def word_hashes(column: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.n
     """Hash, start and end byte of each word, and the number of each row's first word, with the end last."""
     data, rows = text_bytes(column)
     starts, ends = word_edges(data, rows)
+    return span_hashes(data, starts, ends, lower), starts, ends, np.searchsorted(starts, rows)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
+    """A hash of each of the given spans, which must be in order and apart."""
     out = np.empty(len(starts), np.uint64)
     codes = _byte_codes(lower)
     first = 0
@@ -87,10 +92,10 @@ def word_hashes(column: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.n
         s, e = starts[first:last] - a, ends[first:last] - a
         out[first:last] = (total[e] - total[s]) * down[s]
         first = last
-    return mix(out), starts, ends, np.searchsorted(starts, rows)
+    return mix(out)
 
 
-def by_bytes(batch: pa.RecordBatch, text: str, most: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+def by_bytes(batch: pa.RecordBatch, text: str, most: int = 1 << 22) -> Iterator[pa.RecordBatch]:
     """Slices of a batch with about ``most`` bytes of text each, at least one row."""
     _, rows = text_bytes(batch[text])
     first = 0
