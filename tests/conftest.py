@@ -1,8 +1,7 @@
-"""Shared fixtures: one local Spark session, the test table folders and a DuckDB connection."""
+"""Shared fixtures: one local Spark session and the test table folders."""
 
 import os
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -25,11 +24,3 @@ def spark(tmp_path_factory):
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
-
-
-def duck_over(data_dir: str):
-    """A DuckDB connection with the feed tables of ``data_dir`` as views under their names."""
-    con = duckdb.connect()
-    for t in ["feed_lines", "feed_files", "txn_types"]:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
-    return con

@@ -100,7 +100,7 @@ def test_quarantine_and_clean_partition_the_lines(spark, small):
 # 64-bit steps (15), text fraud labels (20), and many drifting files at once (sf0.1, day 1).
 @pytest.mark.parametrize("folder,day", [("odd", 2), ("odd", 4), ("odd", 12), ("odd", 15), ("odd", 20), ("sf0.1", 1)])
 def test_process_day_types_each_file_by_inference(spark, data_root, folder, day):
-    from conftest import duck_over
+    from helpers import duck_over
     from helpers import assert_same_rows
     from ledgerflow.jobs.fields import day_rows_sql
 
