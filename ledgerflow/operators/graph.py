@@ -1,7 +1,7 @@
 """Money-flow graph analytics as iterative DataFrame jobs: components, PageRank, reach.
 
-Each iteration is a join of the edge table with the current per-account values and
-an aggregation by account, so work is spread over all tasks. Adaptive execution's
+Components come from ``components``. For PageRank and reach, each iteration is a join of the
+edge table with the current per-account values and an aggregation by account, so work is spread over all tasks. Adaptive execution's
 skew-join handling splits the partitions of a very busy account (the cash-out agent
 that links a tenth of all rows), and aggregations combine map-side. The values are
 checkpointed to the shared checkpoint folder (every iteration, or every few for
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.parse import finite
+from ledgerflow.operators.components import smallest_reachable
 from ledgerflow.plans.merge import BucketedTable, VersionedTable
 from ledgerflow.sources.workspace import new_workspace
 
@@ -33,8 +34,7 @@ def transfer_edges(fact: DataFrame) -> DataFrame:
         & F.col("NAME_DEST").isNotNull()
     )
     pairs = rows.select(F.col("NAME_ORIG").alias("a"), F.col("NAME_DEST").alias("b"))
-    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    return both.where(F.col("a") != F.col("b")).distinct()
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 class SourceSpreadEdges:
@@ -69,32 +69,11 @@ class SourceSpreadEdges:
         )
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 1000, buckets: int | None = None) -> DataFrame:
-    """ACCOUNT, COMPONENT (smallest name in its component) and COMPONENT_SIZE.
-
-    Min-label propagation: every account takes the smallest label among itself
-    and its neighbours until no label changes. The edges are laid out once by
-    ``SourceSpreadEdges``, so an iteration shuffles labels and offers, not edges.
-    """
-    edges = _cut(edges)
-    nodes = edges.select(F.col("a").alias("ACCOUNT")).distinct()
-    labels = _cut(nodes.withColumn("LABEL", F.col("ACCOUNT")))
-    laid_out = SourceSpreadEdges(edges, "a", "b", "components", buckets)
-    for _ in range(max_iterations):
-        offers = laid_out.join(labels.withColumnRenamed("ACCOUNT", "a")).groupBy(F.col("b").alias("ACCOUNT")).agg(
-            F.min("LABEL").alias("OFFER")
-        )
-        updated = _cut(labels.join(offers, "ACCOUNT", "left").select(
-            "ACCOUNT", F.least(F.col("LABEL"), F.coalesce(F.col("OFFER"), F.col("LABEL"))).alias("NEW"), "LABEL"
-        ))
-        changed = updated.where(F.col("NEW") != F.col("LABEL")).count()
-        labels = updated.select("ACCOUNT", F.col("NEW").alias("LABEL"))
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("components did not converge")
-    sizes = labels.groupBy("LABEL").agg(F.count(F.lit(1)).alias("COMPONENT_SIZE"))
-    return labels.join(sizes, "LABEL").select("ACCOUNT", F.col("LABEL").alias("COMPONENT"), "COMPONENT_SIZE")
+def connected_components(edges: DataFrame) -> DataFrame:
+    """ACCOUNT, COMPONENT (smallest name in its component) and COMPONENT_SIZE, in logarithmic rounds."""
+    labels = smallest_reachable(edges).select(F.col("node").alias("ACCOUNT"), F.col("root").alias("COMPONENT"))
+    sizes = labels.groupBy("COMPONENT").agg(F.count(F.lit(1)).alias("COMPONENT_SIZE"))
+    return labels.join(sizes, "COMPONENT").select("ACCOUNT", "COMPONENT", "COMPONENT_SIZE")
 
 
 def weighted_edges(fact: DataFrame) -> DataFrame:
@@ -126,6 +105,7 @@ def pagerank(
     ranks stay hash-partitioned on the account, so an iteration joins them in
     place and shuffles only the partial sums per destination, not the edges.
     """
+    edges, held = _cut(edges), None
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     norm = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
     laid_out = SourceSpreadEdges(norm, "src", "dst", "pagerank", buckets)
@@ -145,19 +125,25 @@ def pagerank(
             F.col("RANK").alias("OLD"),
             (F.lit(base) + F.lit(damping) * F.coalesce(F.col("IN"), F.lit(0.0))).alias("RANK"),
         )
-        new = _cut(new) if it % checkpoint_every == checkpoint_every - 1 else new.cache()
+        cut = it % checkpoint_every == checkpoint_every - 1
+        new = _cut(new) if cut else new.cache()
         stats = new.agg(
             F.sum(F.abs(F.col("RANK") - F.col("OLD"))).alias("delta"),
             F.sum(F.when(~F.col("HAS_OUT"), F.col("RANK"))).alias("dangling"),
         ).first()
-        ranks.unpersist()
+        if held is not None:
+            held.unpersist()
+        held = None if cut else new
         ranks = new.drop("OLD")
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tolerance:
             break
     else:
         raise RuntimeError("PageRank did not converge")
-    return ranks.select("ACCOUNT", "RANK")
+    ranks = _cut(ranks.select("ACCOUNT", "RANK"))
+    if held is not None:
+        held.unpersist()
+    return ranks
 
 
 def reach_within_hops(fact: DataFrame, hops: int = 3) -> DataFrame:

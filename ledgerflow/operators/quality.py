@@ -296,6 +296,10 @@ def account_name_anomalies(lines: DataFrame) -> DataFrame:
     return bad.select("FILE_NAME", "LINE_NO", "FIELD", "NAME", issue.alias("ISSUE"), repair_names(name).alias("REPAIRED"))
 
 
+# White space that may surround a type code.
+WHITE = " \t\n\r\f\v"
+
+
 def small_or_none(df: DataFrame, max_rows: int = BROADCAST_LOOKUP_MAX_ROWS):
     """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unmarked."""
     n = df.limit(max_rows + 1).count()
@@ -309,7 +313,7 @@ def type_normalization(lines: DataFrame, types: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("N_LINES")
     )
     odd = raw.join(small_or_none(codes.withColumnRenamed("NORMALIZED", "RAW_TYPE")), "RAW_TYPE", "left_anti")
-    key = F.upper(F.trim(F.col("RAW_TYPE")))
+    key = F.upper(F.btrim(F.col("RAW_TYPE"), F.lit(WHITE)))
     return odd.join(small_or_none(codes), key == F.col("NORMALIZED"), "left").select("RAW_TYPE", "N_LINES", "NORMALIZED")
 
 
@@ -340,7 +344,7 @@ def type_lookup_enrichment(fact: DataFrame, types: DataFrame) -> DataFrame:
     ref = types.select(
         F.col("type_code").alias("TYPE_CODE"), F.col("description").alias("DESCRIPTION"), "orig_sign", "dest_kind"
     )
-    key = F.upper(F.trim(F.col("TYPE")))
+    key = F.upper(F.btrim(F.col("TYPE"), F.lit(WHITE)))
     j = fact.join(small_or_none(ref), key == F.col("TYPE_CODE"), "left")
     delta = cents("NEW_BALANCE_ORIG") - cents("OLD_BALANCE_ORIG")
     direction_ok = F.when(

@@ -228,26 +228,18 @@ def type_day_over_day(fact: DataFrame, first_day: int = 1, last_day: int = 31) -
     return full.withColumn("CHANGE_PCT", change)
 
 
-def daily_restatement(fact_with_lineage: DataFrame) -> DataFrame:
-    """Per event day (from STEP): rows and money, and how much of it came in a later day's file.
-
-    Input rows carry FILE_DAY, the day in the name of the file they came in.
-    """
+def day_totals(fact_with_lineage: DataFrame) -> DataFrame:
+    """Per event day (from STEP), and apart for lines in a later day's file (LATE): rows N and cents C."""
+    late = F.coalesce(F.col("FILE_DAY") > F.col("EVENT_DAY"), F.lit(False))
     rows = event_day_rows(fact_with_lineage)
-    late = F.col("FILE_DAY") > F.col("EVENT_DAY")
-    agg = rows.groupBy("EVENT_DAY").agg(
-        F.count(F.lit(1)).alias("N_TXN"),
-        cents_sum("AMOUNT").alias("TC"),
-        F.count_if(late).alias("N_LATE"),
-        F.sum(F.when(late, cents("AMOUNT"))).alias("LC"),
-    )
-    return agg.select(
-        "EVENT_DAY",
-        "N_TXN",
-        to_money("TC").alias("TOTAL_AMOUNT"),
-        "N_LATE",
-        to_money("LC").alias("AMOUNT_LATE"),
-    )
+    return rows.groupBy("EVENT_DAY", late.alias("LATE")).agg(F.count(F.lit(1)).alias("N"), cents_sum("AMOUNT").alias("C"))
+
+
+def restate_days(totals: DataFrame, late: DataFrame) -> DataFrame:
+    """New rows for the days of ``totals`` that ``late`` adds to, and for days that only ``late`` has."""
+    touched = totals.join(late.select("EVENT_DAY"), "EVENT_DAY", "left_semi")
+    columns = [c for c in late.columns if c != "EVENT_DAY"]
+    return touched.unionByName(late).groupBy("EVENT_DAY").agg(*[F.sum(c).alias(c) for c in columns])
 
 
 def amount_bucket(amount: Column) -> Column:

@@ -98,7 +98,8 @@ def upsert(table: VersionedTable, incoming: DataFrame, keys) -> None:
 def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Write ``df`` partitioned by ``partition_col``, replacing only the partitions it holds."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)

@@ -40,6 +40,7 @@ def archive(fact: DataFrame, path: str) -> None:
     """
     (
         fact.withColumn("DAY", day_of_step("STEP"))
+        .hint("rebalance", "DAY")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("DAY")

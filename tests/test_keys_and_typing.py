@@ -27,9 +27,9 @@ def make_lines(spark, rows):
     "step,name,amount,text",
     [
         (1, "C1", 100.0, "1-C1-100.0"),
-        (721, "C594313973", 23639.56, "721-C594313973-23639.56"),
-        (730, "C726730575", 10000000.0, "730-C726730575-1.0E7"),
-        (730, "C729003789", 0.0, "730-C729003789-0.0"),
+        (50, "C22", 64.5, "50-C22-64.5"),
+        (51, "C23", 10000000.0, "51-C23-1.0E7"),
+        (52, "C24", 0.0, "52-C24-0.0"),
         (1, None, 100.0, "1-100.0"),
         (None, None, None, ""),
         (5, "C9", 12345678.9, "5-C9-1.23456789E7"),
