@@ -35,6 +35,8 @@ SKETCHES = 2
 SHARD = 24
 MOST_CELLS = 1 << 30
 NO_ID = 2**63 - 1
+#: Bytes of text that a task handles at once, and anchors that it gathers before it sends their cells.
+PART = 1 << 21
 RESULT = "doc_id long, n_words long, n_removed long, kept_sha256 string"
 HIT = "h1 long, h2 int, doc_id long, place long"
 
@@ -97,12 +99,12 @@ def _counted(power: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met, size = [], 0
         for batch in batches:
-            for part in by_bytes(batch, "text"):
+            for part in by_bytes(batch, "text", PART):
                 w = Windows(part["text"])
                 _, one = np.unique(w.anchor ^ mix(w.row.astype(np.uint64)), return_index=True)
                 met += w.cells(w.anchor[one], power)
                 size += len(one)
-                if size > 1 << 22:
+                if size > PART:
                     yield sent(met)
                     met, size = [], 0
         if size:
@@ -159,7 +161,7 @@ def _hits(sketch, power: int, marked: bool) -> Callable[[Iterator[pa.RecordBatch
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in by_bytes(batch, "text"):
+            for part in by_bytes(batch, "text", PART):
                 w = Windows(part["text"])
                 found = w.repeated(sketch.value, power)
                 row, start = w.row[found], w.start[found]
@@ -181,7 +183,7 @@ def _texts(losing, marked: bool, want: bool) -> Callable[[Iterator[pa.RecordBatc
         for batch in batches:
             cell = batch["cell"].to_numpy()
             hit = (losing.value[cell >> 3] >> (cell & 7).astype(np.uint8) & 1).astype(bool)
-            for part in by_bytes(batch.filter(pa.array(hit == want)), "text"):
+            for part in by_bytes(batch.filter(pa.array(hit == want)), "text", PART):
                 if want:
                     marks = _row_marks(Windows(part["text"])) if marked else np.zeros(part.num_rows, np.int64)
                     yield pa.RecordBatch.from_arrays([part["doc_id"], part["text"], pa.array(marks)], ["doc_id", "text", "mark"])
@@ -209,7 +211,7 @@ def _results(ids: pa.Array, words: list[list[bytes]], starts: list[np.ndarray |
 
 def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in by_bytes(batch, "text"):
+        for part in by_bytes(batch, "text", PART):
             words = [(t or "").encode().split() for t in part["text"].to_pylist()]
             starts = [s.values.to_numpy() if s.is_valid else None for s in part["starts"]]
             yield _results(part["doc_id"], words, starts)
@@ -228,7 +230,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     bits, power = repeat_sketch(docs)
     marked = not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
     hits = docs.mapInArrow(_hits(share(bits), power, marked), HIT)
-    first = hits.groupBy("h1", "h2").agg(F.min("doc_id").alias("first"))
+    shared = hits.groupBy("h1", "h2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    # As a table, so that Spark can split the join's partition of a very common window.
+    first = materialize(shared.drop("last"), "shared-windows")
     starts = (
         hits.join(first, ["h1", "h2"])
         .where("doc_id > first")
