@@ -11,23 +11,24 @@ several times its size, so two sketches with one bit of count ("twice or more")
    anchors: no repeated window is lost.
 2. Windows whose cells all count two or more are grouped exactly, by 96-bit hashes.
 
-Only documents that lose words are shuffled with their texts; all others are finished where
-they are read.
+Only documents that lose words are shuffled with their texts; all others pass as they are
+where they are read.
 
 The sketches grow with the corpus up to ``MOST_CELLS`` cells each. Beyond that they fill up
 and more windows are grouped exactly; results stay the same.
 """
 
 from collections.abc import Callable, Iterator
-from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerflow.llm.tables import id_bits, read_documents
-from ledgerflow.llm.words import by_bytes, mix, word_hashes
+from ledgerflow.llm.words import by_bytes, mix, text_bytes, word_edges, word_hashes
 from ledgerflow.sources.workspace import materialize
 
 WINDOW, ANCHOR = 13, 6
@@ -37,7 +38,6 @@ MOST_CELLS = 1 << 30
 NO_ID = 2**63 - 1
 #: Bytes of text that a task handles at once, and anchors that it gathers before it sends their cells.
 PART = 1 << 21
-RESULT = "doc_id long, n_words long, n_removed long, kept_sha256 string"
 HIT = "h1 long, h2 int, doc_id long, place long"
 
 
@@ -152,10 +152,6 @@ def _row_marks(w: Windows) -> np.ndarray:
     return (mix(sums[w.at[1:]] - sums[w.at[:-1]]) >> np.uint64(33)).astype(np.int64)
 
 
-def _digest(words: list[bytes]) -> str:
-    return sha256(b" ".join(words)).hexdigest()
-
-
 def _hits(sketch, power: int, marked: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The windows that the sketches can't rule out, with their hashes and places."""
 
@@ -176,76 +172,94 @@ def _hits(sketch, power: int, marked: bool) -> Callable[[Iterator[pa.RecordBatch
     return run
 
 
-def _texts(losing, marked: bool, want: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Texts of documents that may lose words (``want``), or the results of all others."""
+def _rows(losing, marked: bool, want: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows of documents that may lose words (``want``), with a mark each, or all other rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cell = batch["cell"].to_numpy()
+            cell = batch["_cell"].to_numpy()
             hit = (losing.value[cell >> 3] >> (cell & 7).astype(np.uint8) & 1).astype(bool)
-            for part in by_bytes(batch.filter(pa.array(hit == want)), "text", PART):
+            for part in by_bytes(batch.filter(pa.array(hit == want)).drop_columns(["_cell"]), "text", PART):
                 if want:
                     marks = _row_marks(Windows(part["text"])) if marked else np.zeros(part.num_rows, np.int64)
-                    yield pa.RecordBatch.from_arrays([part["doc_id"], part["text"], pa.array(marks)], ["doc_id", "text", "mark"])
-                else:
-                    words = [(t or "").encode().split() for t in part["text"].to_pylist()]
-                    yield _results(part["doc_id"], words, [None] * len(words))
+                    part = part.append_column("_mark", pa.array(marks))
+                yield part
 
     return run
 
 
-def _results(ids: pa.Array, words: list[list[bytes]], starts: list[np.ndarray | None]) -> pa.RecordBatch:
-    removed, digests = [], []
-    for own, at in zip(words, starts):
-        kept = own
-        if at is not None and len(at):
-            change = np.zeros(len(own) + 1, np.int64)
-            np.add.at(change, at, 1)
-            np.add.at(change, at + WINDOW, -1)
-            kept = [own[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0)]
-        removed.append(len(own) - len(kept))
-        digests.append(_digest(kept))
-    columns = [ids, pa.array(list(map(len, words)), pa.int64()), pa.array(removed, pa.int64()), pa.array(digests, pa.string())]
-    return pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_removed", "kept_sha256"])
+def _cut(texts: pa.Array, starts: pa.ListArray) -> pa.Array:
+    """Texts without the windows that start at the given words. A word goes with the white space behind it."""
+    data, rows = text_bytes(texts)
+    words, _ = word_edges(data, rows)
+    at = np.searchsorted(words, rows)
+    found = np.repeat(at[:-1], pc.fill_null(pc.list_value_length(starts), 0).to_numpy()) + starts.flatten().to_numpy()
+    size = len(words) + 1
+    gone = np.cumsum(np.bincount(found, minlength=size) - np.bincount(found + WINDOW, minlength=size))[:-1] > 0
+    ends = np.minimum(np.append(words, len(data))[1:], np.repeat(rows[1:], np.diff(at)))
+    change = np.zeros(len(data) + 1, np.int8)
+    change[words[gone]] += 1
+    change[ends[gone]] -= 1
+    kept = np.cumsum(change[:-1], dtype=np.int8) == 0
+    edges = np.concatenate([[0], np.cumsum(kept)])[rows].astype(np.int32)
+    return pa.Array.from_buffers(pa.string(), len(texts), [None, pa.py_buffer(edges), pa.py_buffer(data[kept])])
 
 
 def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in by_bytes(batch, "text", PART):
-            words = [(t or "").encode().split() for t in part["text"].to_pylist()]
-            starts = [s.values.to_numpy() if s.is_valid else None for s in part["starts"]]
-            yield _results(part["doc_id"], words, starts)
+            text, starts = part["text"], part["_starts"]
+            kept = pc.if_else(starts.is_valid(), _cut(text, starts).cast(text.type), text)
+            yield part.set_column(part.schema.get_field_index("text"), "text", kept).drop_columns(["_starts"])
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """One row per input row: doc_id, n_words, n_removed, kept_sha256 (kept words joined by one space).
+    """``docs`` with all their columns, and ``text`` without the passages that an earlier document has.
 
-    Words are runs of characters other than ASCII white space. Windows are judged on the input,
-    not on what is left. Null and empty texts have no words. Rows without a doc_id come after
-    all others. Repeated rows of one doc_id take nothing from each other. Other columns are not
-    used. An empty table gives an empty result.
+    Words are runs of characters other than ASCII white space; a removed word takes the white
+    space behind it along, and all else stays as it is. Windows are judged on the input, not on
+    what is left. A text of which nothing is left stays as a row. Null and empty texts have no
+    words. Rows without a doc_id come after all others. Repeated rows of one doc_id take nothing
+    from each other. An empty table gives an empty result.
     """
-    docs = docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text")
+    own = docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text")
     share = docs.sparkSession.sparkContext.broadcast
-    bits, power = repeat_sketch(docs)
-    marked = not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
-    hits = docs.mapInArrow(_hits(share(bits), power, marked), HIT)
+    bits, power = repeat_sketch(own)
+    marked = not own.groupBy("doc_id").count().where("count > 1").isEmpty()
+    hits = own.mapInArrow(_hits(share(bits), power, marked), HIT)
     first = hits.groupBy("h1", "h2").agg(F.min("doc_id").alias("first"))
     starts = (
         hits.join(first, ["h1", "h2"])
         .where("doc_id > first")
-        .groupBy(F.col("doc_id").alias("id"), F.shiftright("place", 32).alias("own"))
-        .agg(F.collect_list(F.col("place").bitwiseAND(F.lit(0xFFFFFFFF))).alias("starts"))
+        .groupBy(F.col("doc_id").alias("_id"), F.shiftright("place", 32).alias("_own"))
+        .agg(F.collect_list(F.col("place").bitwiseAND(F.lit(0xFFFFFFFF))).alias("_starts"))
     )
     starts = materialize(starts, "repeats")
-    cell, losing = id_bits(starts, "id")
-    key = F.coalesce("doc_id", F.lit(NO_ID))
-    texts, losing = docs.withColumn("cell", cell(key)), share(losing)
-    open_texts = texts.mapInArrow(_texts(losing, marked, True), "doc_id long, text string, mark long")
-    rest = open_texts.join(starts, (key == F.col("id")) & (F.col("mark") == F.col("own")), "left")
-    return texts.mapInArrow(_texts(losing, marked, False), RESULT).unionByName(rest.select("doc_id", "text", "starts").mapInArrow(_finish, RESULT))
+    cell, losing = id_bits(starts, "_id")
+    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
+    rows, losing = docs.withColumn("_cell", cell(key)), share(losing)
+    open_rows = rows.mapInArrow(_rows(losing, marked, True), StructType([*docs.schema, StructField("_mark", LongType())]))
+    rest = open_rows.join(starts, (key == F.col("_id")) & (F.col("_mark") == F.col("_own")), "left").drop("_id", "_own", "_mark")
+    return rows.mapInArrow(_rows(losing, marked, False), docs.schema).union(rest.mapInArrow(_finish, docs.schema))
+
+
+def _joined(text: str) -> Column:
+    """The words of a text, joined by one space."""
+    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " "))
+
+
+def _count(joined: Column) -> Column:
+    spaces = F.octet_length(joined) - F.octet_length(F.replace(joined, F.lit(" "), F.lit("")))
+    return F.when(joined == "", 0).otherwise(spaces + 1).cast("long")
+
+
+def repeat_digests(docs: DataFrame) -> DataFrame:
+    """What ``remove_repeats`` leaves: doc_id, n_words, n_removed, kept_sha256 (kept words joined by one space)."""
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", _count(_joined("text")).alias("n_words"))
+    kept = remove_repeats(docs).select("doc_id", "n_words", _joined("text").alias("kept"))
+    return kept.select("doc_id", "n_words", (F.col("n_words") - _count(F.col("kept"))).alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def without_repeats(spark, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 13 words or more that an earlier one has."""
-    return remove_repeats(read_documents(spark, data_dir))
+    return repeat_digests(read_documents(spark, data_dir))

@@ -1,9 +1,10 @@
 import hashlib
+import random
 import re
 from collections import defaultdict
 
 import pytest
-from corpus import corpus, in_order, odd_corpora
+from corpus import COLUMNS, corpus, in_order, odd_corpora, sentence
 
 from ledgerflow.llm import exact_dedup, near_dedup, substrings
 
@@ -110,4 +111,18 @@ def without_repeats(rows, window=13):
 def test_repeated_passages_match_brute_force(spark):
     for name, docs in odd_corpora(spark).items():
         rows = [(r.doc_id, r.text) for r in docs.collect()]
-        assert in_order(substrings.remove_repeats(docs), "*") == sorted(without_repeats(rows), key=repr), name
+        assert in_order(substrings.repeat_digests(docs), "*") == sorted(without_repeats(rows), key=repr), name
+
+
+def test_removing_repeats_returns_the_kept_text_with_all_columns(spark):
+    rng = random.Random(8)
+    first, shared, last = (sentence(rng, n) for n in (5, 15, 4))
+    rows = [(1, f"{shared}\n{first}"), (2, f" {first}\t\n{shared}  {last}\n"), (3, shared), (4, f"{last}  {first}\n"), (5, None)]
+    docs = spark.createDataFrame([(i, t, "en", f"s{i}", i) for i, t in rows], COLUMNS)
+    kept = substrings.remove_repeats(docs)
+    assert kept.schema == docs.schema
+    want = {**dict(rows), 2: f" {first}\t\n{last}\n", 3: ""}
+    assert in_order(kept, "*") == [(i, want[i], "en", f"s{i}", i) for i, _ in rows]
+    for name, odd in odd_corpora(spark).items():
+        others = [c for c in odd.columns if c != "text"]
+        assert in_order(substrings.remove_repeats(odd), *others) == in_order(odd, *others), name
