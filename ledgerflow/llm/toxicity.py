@@ -2,9 +2,10 @@
 
 Insults get written as ``1d10t``, ``i d i o t`` or ``idiiiot``. Such a token is the noisy form
 of a word, so it opens into a lattice: a sign may stand for a letter, a separator between
-single letters for nothing, and a long run of one letter for one or two. The Viterbi path
+single letters for nothing, and a run of one letter for one or two. The Viterbi path
 under a character trigram model, counted over the whole corpus, restores the word. A token
-without such characters has one path and stays as it is.
+without such characters has one path and stays as it is. A letter written twice mostly belongs
+there, so taking one away costs more, and the word as written counts beside the restored one.
 
 Restored words are then looked up in a lexicon of words and word stems that mark toxic
 texts among labelled ones. The strongest words of a text give its probability.
@@ -35,9 +36,13 @@ SIGNS = {
 SEPARATORS = ".-_*'~,/\\"
 LETTERS = 28
 OTHER = 27
-SIGN_COST, DROP_COST, SQUEEZE_COST, BREAK_COST = 1.0, 0.5, 0.5, 6.0
+SIGN_COST, DROP_COST, SQUEEZE_COST, DOUBLE_COST, BREAK_COST = 1.0, 0.5, 0.5, 3.0, 6.0
 EDGE = " \t.,;:?\"'*&%#~-_()[]{}<>/\\!|$@+=€£"
-DISGUISED = re.compile(r"(\w)\1\1|[^\W\d_][^\w\s]+\w|[^\W_]*(?:\d[^\W\d_]|[^\W\d_]\d)|^[@$!|(][^\W\d_]")
+LETTER = r"[^\W\d_]"
+#: Repeated letters or digits, anything between letters, digits beside letters, or a sign before a letter.
+DISGUISED = re.compile(
+    rf"({LETTER})\1|(\d)\2\2|{LETTER}(?:[^\w\s]|[{re.escape(SEPARATORS)}])+[^\W_]|{LETTER}\d|\d{LETTER}|^[{re.escape(''.join(SIGNS))}]{LETTER}"
+)
 SINGLES = re.compile(rb"\x01{3,}")
 STEMS = (4, 5, 6)
 SAMPLE = 16000
@@ -87,6 +92,10 @@ def _lattice(token: str) -> list[list[tuple[str, float]]]:
             places.append([(c, SQUEEZE_COST), (c * 2, 2 * SQUEEZE_COST)])
             i += run
             continue
+        if c.isalpha() and run == 2:
+            places.append([(c * 2, 0.0), (c, DOUBLE_COST)])
+            i += run
+            continue
         if c.isalpha():
             places.append([(c, 0.0)])
         elif c in SEPARATORS or c.isspace() or not as_letters:
@@ -135,11 +144,13 @@ class ToxicityModel:
     known: dict[str, tuple[tuple[float, str], ...]] = field(default_factory=dict)
 
     def plain(self, token: str) -> list[str]:
-        """The words behind one lower-case token."""
+        """The words behind one lower-case token; for one of letters alone, also the token itself."""
         core = token.strip(EDGE)
         start = token[: len(token) - len(token.lstrip(EDGE))][-1:]
         core = start + core if start in SIGNS and start else core
-        return restore(core, self.cost).split() if DISGUISED.search(core) else [core] if core else []
+        if not DISGUISED.search(core):
+            return [core] if core else []
+        return [*restore(core, self.cost).split(), *([core] if core.isalpha() else [])]
 
     def spelled(self, tokens: list[str]) -> list[str]:
         """The words behind three single characters or more in a row."""
@@ -163,7 +174,8 @@ class ToxicityModel:
         tokens = text.lower().split()
         distinct, known = set(tokens), self.known
         for t in distinct.difference(known):
-            known[t] = self.marks(self.plain(t))
+            marks = self.marks(self.plain(t))
+            known[t] = (max(marks),) if len(marks) > 1 and t.strip(EDGE).isalpha() else marks
         found = {m for marks in filter(None, map(known.get, distinct)) for m in marks}.union(self.marks(self.spelled(tokens)))
         top = [weight for weight, _ in sorted(found, reverse=True)[:TOP]]
         return top + [0.0] * (TOP - len(top))

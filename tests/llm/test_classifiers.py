@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpus import COLUMNS, odd_corpora, sentence
 from pyspark.sql import functions as F
@@ -46,8 +47,6 @@ def test_quality_score_depends_on_the_text_alone(labelled):
     docs, labels = labelled
     net = quality.fit([r.text for r in docs.limit(80).collect()], np.array([r.quality for r in labels.limit(80).collect()]), steps=20)
     texts = [r.text for r in docs.limit(30).collect()] + ["", "x"]
-    import pyarrow as pa
-
     together = net.scores(*quality.byte_codes(pa.array(texts)))
     assert np.allclose(together, [net.scores(*quality.byte_codes(pa.array([t])))[0] for t in texts], atol=1e-5)
 
@@ -72,6 +71,24 @@ def test_toxicity_of_held_out_documents(spark, labelled):
         assert kept.columns == odd.columns and kept.count() == sum(s < 0.3 for s in scores)
 
 
+def test_every_sign_separator_and_doubled_letter_is_restored():
+    """Mild insults, disguised for this test in each way that the lattice knows."""
+    insults = "oaf idiot loser zany evil ape scum goon trash brute clown".split()
+    text = pa.array([" ".join(insults * 200)])
+    grams = next(toxicity.count_trigrams(iter([pa.RecordBatch.from_arrays([text], ["text"])])))
+    counts = np.full(toxicity.LETTERS**3, 0.1)
+    counts[grams["gram"].to_numpy()] += grams["n"].to_numpy()
+    counts = counts.reshape((toxicity.LETTERS,) * 3)
+    model = toxicity.ToxicityModel(-np.log(counts / counts.sum(axis=2, keepdims=True)), {})
+    disguised = [(w, s + w[1:]) for s, letters in toxicity.SIGNS.items() for w in insults if w[0] in letters]
+    disguised += [(w, w[:k] + s + w[k + 1 :]) for s, letters in toxicity.SIGNS.items() for w in insults for k in range(1, len(w) - 1) if w[k] in letters]
+    disguised += [(w, s.join(w)) for s in toxicity.SEPARATORS for w in ("idiot", "scum")]
+    disguised += [("idiot", "idiiot"), ("scum", "sccum"), ("loser", "looser")]
+    assert {s for _, d in disguised for s in d if not s.isalpha()} == {*toxicity.SIGNS, *toxicity.SEPARATORS}
+    assert [(w, d) for w, d in disguised if w not in model.words(d)] == []
+    assert "butt" in model.words("butt")
+
+
 def test_models_without_labels(spark, labelled):
     docs, labels = labelled
     none = labels.limit(0)
