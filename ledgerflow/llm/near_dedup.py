@@ -4,15 +4,15 @@ A document is the set of its distinct word shingles. Documents whose sets overla
 least ``percent`` of their union are linked, and linked documents form groups.
 
 1. One pass computes, for each set, ``BANDS * ROWS`` minima. Each run of ``ROWS`` minima
-   gives one band key. Only the low ``BITS`` bits of the minima are kept, packed in longs.
+   gives one band key. Only ``BITS`` bits of each mixed minimum are kept, packed in longs.
 2. Equal sets collapse to one representative.
 3. Within each band key, everyone is compared with the smallest member. Counting equal
    lanes of the packed bits, corrected for lanes equal by chance, estimates the similarity.
    Pairs that are at least remotely alike (``ALIKE``) connect into clusters.
 4. A cluster's full sets meet in one task, or in one task for every two blocks if the cluster
-   is large. There, links are followed from document to document: the bits rule out most
-   pairs, and the full sets decide on the rest. No pairs leave the task, only each document's
-   group.
+   is large. There, links are followed from document to document, and the full sets decide. A
+   near copy lacks few of a document's shingles, so it has one of any few more: only documents
+   with one of the rarest are compared. No pairs leave the task, only each document's group.
 
 With 48 bands of 6 minima, a pair at exactly 0.8 shares no band key with a probability of
 5e-7, and shares 12 on average. Its two documents are in one cluster unless the smallest member of all
@@ -34,7 +34,7 @@ from ledgerflow.sources.workspace import materialize
 
 BANDS, ROWS, BITS = 48, 6, 2
 LANES = BANDS * ROWS
-ALIKE, MARGIN = 0.3, 0.12
+ALIKE = 0.3
 BLOCK = 2_000_000
 LOW_LANES = 0x5555555555555555
 SET_KEY = ["set_sum", "set_xor", "n_shingles"]
@@ -82,7 +82,7 @@ def _signatures(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
                 sets = list(shingle_sets(part["text"], width))
                 low = np.array([_minima(s, flips, factors) for s in sets], np.uint64).reshape(-1, LANES)
                 bands = mix((low.reshape(-1, BANDS, ROWS) * scale).sum(axis=2, dtype=np.uint64))
-                lanes = (low & np.uint64(2**BITS - 1)).reshape(len(sets), -1, len(shifts))
+                lanes = (mix(low) & np.uint64(2**BITS - 1)).reshape(len(sets), -1, len(shifts))
                 bits = np.bitwise_or.reduce(lanes << shifts, axis=2)
                 sums = [np.add.reduce(s, dtype=np.uint64) for s in sets]
                 xors = [np.bitwise_xor.reduce(mix(s)) if len(s) else 0 for s in sets]
@@ -133,12 +133,9 @@ def estimated_similarity(x: Column, y: Column) -> Column:
 
 def _groups(percent: int) -> Callable[[pa.Table], pa.Table]:
     """Each document's group, named by its smallest member, among the documents of one task."""
-    chance = 2.0**-BITS
-    least = (percent / 100 - MARGIN) * (1 - chance) + chance
 
     def run(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("rep").combine_chunks()
-        bits = rows["bits"].chunk(0).flatten().to_numpy().view(np.uint64).reshape(len(rows), -1)
         sets = rows["shingles"].chunk(0)
         edges = np.concatenate([[0], np.cumsum(sets.value_lengths().to_numpy())])
         values, sizes = sets.flatten().to_numpy(), np.diff(edges)
@@ -152,14 +149,16 @@ def _groups(percent: int) -> Callable[[pa.Table], pa.Table]:
                 d = queue.pop()
                 free = np.flatnonzero(root < 0)
                 free = free[100 * np.minimum(sizes[free], sizes[d]) >= percent * np.maximum(sizes[free], sizes[d])]
-                unlike = bits[free] ^ bits[d]
-                lanes = np.bitwise_count((unlike | (unlike >> np.uint64(1))) & np.uint64(LOW_LANES)).sum(axis=1)
-                free = free[1 - lanes / LANES >= least]
                 if not len(free):
                     continue
                 if index is None or len(index[2]) > 2 * (root < 0).sum():
                     index = _inverted(values, edges, np.flatnonzero(root < 0))
-                both = _overlaps(values[edges[d] : edges[d + 1]], index, len(rows))[free]
+                low, high = (np.searchsorted(index[0], values[edges[d] : edges[d + 1]], side) for side in ("left", "right"))
+                rare = np.argsort(high - low)[: sizes[d] * (100 - percent) // 100 + 1]
+                free = free[_overlaps(low[rare], high[rare], index[1], len(rows))[free] > 0]
+                if not len(free):
+                    continue
+                both = _overlaps(low, high, index[1], len(rows))[free]
                 near = free[100 * both >= percent * (sizes[free] + sizes[d] - both)]
                 root[near] = first
                 queue += near.tolist()
@@ -177,11 +176,10 @@ def _inverted(values: np.ndarray, edges: np.ndarray, rows: np.ndarray) -> tuple[
     return values[at][order], np.repeat(rows, n)[order], rows
 
 
-def _overlaps(own: np.ndarray, index: tuple[np.ndarray, np.ndarray, np.ndarray], n_rows: int) -> np.ndarray:
-    """How many shingles each row of the index shares with the set ``own``."""
-    low, high = np.searchsorted(index[0], own), np.searchsorted(index[0], own, "right")
+def _overlaps(low: np.ndarray, high: np.ndarray, owners: np.ndarray, n_rows: int) -> np.ndarray:
+    """How often each row owns one of the places from ``low`` to ``high`` (exclusive) of an index."""
     n = high - low
-    return np.bincount(index[1][np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())], minlength=n_rows)
+    return np.bincount(owners[np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())], minlength=n_rows)
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -228,13 +226,13 @@ def _grouped(clusters: DataFrame, sets: DataFrame, texts: DataFrame, width: int,
     cell, wanted = id_bits(clusters, "node")
     shared = texts.sparkSession.sparkContext.broadcast(wanted)
     full = texts.select("doc_id", "text", cell(F.col("doc_id")).alias("cell")).mapInArrow(_full_sets(width, shared), "doc_id long, shingles array<long>")
-    members = clusters.select(F.col("node").alias("rep"), F.col("root").alias("cluster")).join(sets.select("rep", "n_shingles", "bits"), "rep")
+    members = clusters.select(F.col("node").alias("rep"), F.col("root").alias("cluster")).join(sets.select("rep", "n_shingles"), "rep")
     blocks = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks"))
     members = members.join(blocks, "cluster").join(full.dropDuplicates(["doc_id"]), F.col("rep") == F.col("doc_id"))
     own = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
     dealt = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.greatest(F.col("blocks") - 2, F.lit(0)))))
     other = F.col("other") + ((F.col("other") >= F.col("own")) & (F.col("blocks") > 1)).cast("int")
-    dealt = dealt.select("cluster", F.least("own", other).alias("i"), F.greatest("own", other).alias("j"), "rep", "blocks", "bits", "shingles")
+    dealt = dealt.select("cluster", F.least("own", other).alias("i"), F.greatest("own", other).alias("j"), "rep", "blocks", "shingles")
     found = materialize(dealt.groupBy("cluster", "i", "j").applyInArrow(_groups(percent), "rep long, root long, blocks int"), "near-groups")
     whole = found.where("blocks = 1").select("rep", "root")
     split = found.where("blocks > 1")

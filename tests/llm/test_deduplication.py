@@ -74,6 +74,14 @@ def test_near_copies_match_all_pairs(spark, width):
         assert in_order(near_dedup.near_duplicates(docs, width, 80), "*") == sorted(want, key=repr), name
 
 
+def test_short_near_copies_are_all_found(spark):
+    """Made-up pairs of five and six words that share four of five word pairs, which is exactly 80 %."""
+    texts = [" ".join(f"w{k}x{j}" for j in range(n)) for k in range(3000) for n in (5, 6)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_dedup.near_duplicates(docs, 2, 80).where("component_id = doc_id - doc_id % 2").count()
+    assert found == len(texts)
+
+
 def test_large_clusters_split_into_blocks_give_the_same_groups(spark, monkeypatch):
     docs = corpus(spark)
     whole = in_order(near_dedup.near_duplicates(docs, 2), "*")
