@@ -77,17 +77,18 @@ KINDS[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = 1
 KINDS[0x27] = 4
 
 
-def word_parts(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_parts(data: np.ndarray, rows: np.ndarray, keep: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of runs of letters, single digits and runs of signs within words.
 
     Letters are those of ASCII and Latin-1. A word with an apostrophe or any other character
-    stays whole.
+    stays whole, and so does one with a byte whose place is in ``keep``.
     """
     starts, ends = word_edges(data, rows)
     kinds = KINDS[data]
     lead = np.flatnonzero(data[:-1] == 0xC3)
     lead = lead[(data[lead + 1] != 0x97) & (data[lead + 1] != 0xB7)]
     kinds[lead] = kinds[lead + 1] = 1
+    kinds[keep] = 4
     strange = np.zeros(len(data) + 1, np.int32)
     np.cumsum(kinds == 4, dtype=np.int32, out=strange[1:])
     whole = strange[ends] > strange[starts]
@@ -109,7 +110,8 @@ class WordIds:
     Most of a tokenizer's time goes to words that it met before. Each distinct word of a batch
     is looked up once, and only new ones are encoded. Where the tokenizer lower-cases and then
     splits words by a pattern, ``word_parts`` splits plain ones the same way first, so that case
-    and punctuation don't make new words.
+    and punctuation don't make new words. Words with an added token, such as an end mark, go to
+    the tokenizer whole and in their own case.
     """
 
     PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
@@ -117,9 +119,9 @@ class WordIds:
     def __init__(self, tokenizer: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.whole = Tokenizer.from_buffer(tokenizer)
-        self.whole.encode_special_tokens = True
         self.width = 2 if self.whole.get_vocab_size() <= 1 << 16 else 4
         settings = json.loads(tokenizer)
+        self.added = [t["content"].lower() for t in settings["added_tokens"]]
         steps = [n["type"] for n in (settings["normalizer"] or {}).get("normalizers", [])]
         splits = (settings["pre_tokenizer"] or {}).get("pretokenizers", [{}])
         pattern = splits[0].get("pattern", {}).get("Regex", "")
@@ -147,7 +149,7 @@ class WordIds:
         return (raw[a:b] for a, b in pairwise(at))
 
     def new(self, words: list[str]) -> list[bytes]:
-        plain = [self.split and "'" not in w and self.PLAIN.fullmatch(w) is not None for w in words]
+        plain = [self.split and "'" not in w and self.PLAIN.fullmatch(w) is not None and not any(t in w.lower() for t in self.added) for w in words]
         rest = self.encoded(self.whole, [w for w, p in zip(words, plain) if not p])
         parts = self.encoded_parts([w.lower() for w, p in zip(words, plain) if p]) if any(plain) else iter(())
         return [next(parts if p else rest) for p in plain]
@@ -155,9 +157,16 @@ class WordIds:
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, and where each text's ids start, with the end last."""
         data, rows = text_bytes(texts)
-        starts, ends = (word_parts if self.split else word_edges)(data, rows)
         raw = data.tobytes()
-        _, one, word = np.unique(span_hashes(data, starts, ends, lower=self.split), return_index=True, return_inverse=True)
+        low = raw.lower() if self.split else b""
+        spans = np.array([m.span() for t in self.added for m in re.finditer(re.escape(t.encode()), low)], np.int64).reshape(-1, 2)
+        row = np.searchsorted(rows, spans - [0, 1], "right")
+        added = spans[row[:, 0] == row[:, 1], 0]
+        starts, ends = word_parts(data, rows, added) if self.split else word_edges(data, rows)
+        hashes = span_hashes(data, starts, ends, lower=self.split)
+        cased = np.unique(np.searchsorted(starts, added, "right") - 1)
+        hashes[cased] = span_hashes(data, starts[cased], ends[cased])
+        _, one, word = np.unique(hashes, return_index=True, return_inverse=True)
         found = self.known([raw[a:b].decode() for a, b in zip(starts[one].tolist(), ends[one].tolist())])
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // self.width
         first, n = np.cumsum(sizes) - sizes, sizes[word]

@@ -116,9 +116,9 @@ def test_checksums_match_a_bitwise_one():
 
 def test_word_ids_match_the_tokenizer():
     words = records.WordIds(open(WORDS, "rb").read())
-    texts = [*odd_texts(), None]
+    texts = [*odd_texts(), None, "end<|endoftext|>x", "END<|ENDOFTEXT|>x end<|endoftext|>X", "<|startoftext|>", "<|endof", "text|>"]
     ids, edges = words.ids(pa.array(texts))
-    for k, want in enumerate(words.whole.encode_batch([t or "" for t in texts], add_special_tokens=False)):
+    for k, want in enumerate(Tokenizer.from_file(WORDS).encode_batch([t or "" for t in texts], add_special_tokens=False)):
         assert ids[edges[k] : edges[k + 1]].tolist() == want.ids
 
 
