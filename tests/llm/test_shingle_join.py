@@ -50,7 +50,7 @@ def test_the_boundary_follows_the_sizes_of_the_sets():
     assert shingle_join._boundary({}, 85) == 0
     assert shingle_join._boundary({5: 1000}, 85) >= 5
     assert 5 <= shingle_join._boundary({5: 1000, 30: 1000}, 85) < 30
-    assert shingle_join._boundary({13: 1000}, 85) == 13
+    assert shingle_join._boundary({300: 10}, 85) == 0
 
 
 def test_other_columns_are_not_used(spark):
