@@ -10,15 +10,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optionally signed run of ASCII digits.
-INT_TEXT = r"^[+-]?[0-9]+$"
+INT_TEXT = r"^[+-]?[0-9]+\z"
 # A decimal or exponent number: 12, 12.5, .5, 5., 1e3, -2.5E-4.
-NUMBER_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # Special double values as the JVM writes them.
-NAN_TEXT = r"^[+-]?NaN$"
-POS_INF_TEXT = r"^[+]?Infinity$"
-NEG_INF_TEXT = r"^-Infinity$"
+NAN_TEXT = r"^[+-]?NaN\z"
+POS_INF_TEXT = r"^[+]?Infinity\z"
+NEG_INF_TEXT = r"^-Infinity\z"
 # Integer zero in any spelling: 0, -0, +000.
-ZERO_TEXT = r"^[+-]?0+$"
+ZERO_TEXT = r"^[+-]?0+\z"
 
 
 def _c(col) -> Column:

@@ -253,7 +253,7 @@ def late_rows(lines: DataFrame) -> DataFrame:
 
 
 # A well-formed account name: C (customer) or M (merchant) and 1 to 19 ASCII digits.
-GOOD_NAME = r"^[CM][0-9]{1,19}$"
+GOOD_NAME = r"^[CM][0-9]{1,19}\z"
 
 
 @F.pandas_udf(T.StringType())
