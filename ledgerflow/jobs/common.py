@@ -31,6 +31,11 @@ def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_deliveries(spark, table_path(data_dir, "feed_files"))
 
 
+def agent_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers that cash-out agents report to have sent themselves."""
+    return spark.read.parquet(table_path(data_dir, "agent_transfers"))
+
+
 def txn_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five transaction types and their reference data."""
     return spark.read.parquet(table_path(data_dir, "txn_types"))

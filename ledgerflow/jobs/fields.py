@@ -156,11 +156,11 @@ def _sql_inferred_label(field: str) -> str:
     )
 
 
-def day_rows_sql(day: int) -> str:
-    """DuckDB: the fact rows, without the load instant, of the files of one day typed by inference."""
+def day_rows_sql(day: int | None = None) -> str:
+    """DuckDB: the fact rows, without the load instant, of the files of one day, or of all, typed by inference."""
     m = {f: f"{sql_double(f)} AS {FACT_NAME[f]}" for f in MONEY_FIELDS}
-    only_day = f"FROM lines WHERE file_name LIKE '%day{day:02d}%' GROUP BY file_name"
-    return f"""WITH {FILE_TYPES_CTE.replace("FROM lines GROUP BY file_name", only_day)}
+    only_day = f"WHERE file_name LIKE '%day{day:02d}%' " if day is not None else ""
+    return f"""WITH {FILE_TYPES_CTE.replace("FROM lines GROUP BY", f"FROM lines {only_day}GROUP BY")}
 SELECT md5(concat_ws('-', {_sql_inferred_text('step')}, nameOrig, {_sql_inferred_text('amount')})) AS TRANS_ID,
        {_sql_inferred_step()} AS STEP, type AS TYPE, {m['amount']}, nameOrig AS NAME_ORIG,
        {m['oldbalanceOrg']}, {m['newbalanceOrig']}, nameDest AS NAME_DEST,
@@ -169,5 +169,6 @@ SELECT md5(concat_ws('-', {_sql_inferred_text('step')}, nameOrig, {_sql_inferred
 FROM lines l JOIN types t ON l.file_name = t.file_name"""
 
 
-# The rows process_day loads for day 1, without their load instant.
+# The rows process_day loads for day 1, and csv_history_backfill for all days, without their load instant.
 PROCESS_DAY_ROWS_SQL = day_rows_sql(1)
+CSV_HISTORY_ROWS_SQL = day_rows_sql()

@@ -9,18 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerflow.functions.calendar import file_day
-from ledgerflow.jobs.common import FACT_CTE, LINES_CTE, deliveries, fact, feed, lines
+from ledgerflow.functions.calendar import day_of_step, file_day
+from ledgerflow.jobs.common import FACT_CTE, LINES_CTE, deliveries, fact, feed, lines, sql_day, sql_money_sum
 from ledgerflow.jobs.fields import positive_amounts, with_processing_date
-from ledgerflow.jobs.quality import CHECKED_CTE
+from ledgerflow.jobs.quality import CHECKED_CTE, MANIFEST_RECONCILIATION_SQL
 from ledgerflow.jobs.reports import FRAUD_SUMMARY_SQL
+from ledgerflow.functions.money import cents_sum, to_money
 from ledgerflow.operators import summaries
 from ledgerflow.operators.quality import small_or_none, split_clean
 from ledgerflow.operators.typing import fact_columns, to_fact
-from ledgerflow.plans import loads
+from ledgerflow.plans import compaction, loads
 from ledgerflow.plans.merge import BucketedTable, latest_per_key, replace_partitions, upsert
 from ledgerflow.schema import FACT_COLUMNS, RAW_FIELDS
-from ledgerflow.sources import tables, zones
+from ledgerflow.sources import day_files, tables, zones
 from ledgerflow.sources.feed import CSV_OPTIONS, CSV_READ_OPTIONS, read_raw_zone
 from ledgerflow.sources.workspace import ensure_checkpoint_dir, new_workspace
 from ledgerflow.streaming.arrivals import arrival_order
@@ -289,3 +290,74 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 QUARANTINE_BAD_ROWS_SQL = f"""WITH {CHECKED_CTE}
 SELECT file_name AS FILE_NAME, CAST(line_no AS INTEGER) AS LINE_NO, ERRORS, {", ".join(RAW_FIELDS)}
 FROM checked WHERE len(ERRORS) > 0"""
+
+
+def csv_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the whole history from headed CSV files, one per source and day, typing each file by inference."""
+    ws = new_workspace(spark, "csv_history_backfill")
+    day_files.write_day_files(feed(spark, data_dir), f"{ws}/files")
+    loads.load_inferred(day_files.read_day_files(spark, f"{ws}/files"), f"{ws}/fact")
+    return tables.read_fact(spark, f"{ws}/fact")
+
+
+def gated_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all files but those with a wrong line count, quarantine bad lines, and report each file's outcome."""
+    ws = new_workspace(spark, "gated_file_load")
+    return loads.gated_load(lines(spark, data_dir), deliveries(spark, data_dir), f"{ws}/fact", f"{ws}/quarantine")
+
+
+GATED_FILE_LOAD_SQL = f"""WITH m AS ({MANIFEST_RECONCILIATION_SQL}),
+b AS (
+  WITH {CHECKED_CTE}
+  SELECT file_name AS FILE_NAME, count(*) FILTER (WHERE len(ERRORS) > 0) AS N_BAD FROM checked GROUP BY file_name
+),
+o AS (
+  SELECT m.FILE_NAME, ACTUAL_ROWS AS N_LINES, N_BAD,
+         CASE WHEN ACTUAL_ROWS = 0 THEN 'missing' WHEN ROWS_OK IS NOT DISTINCT FROM false THEN 'held' ELSE 'loaded' END AS OUTCOME
+  FROM m LEFT JOIN b ON m.FILE_NAME = b.FILE_NAME
+)
+SELECT FILE_NAME, OUTCOME, N_LINES, CASE WHEN OUTCOME = 'loaded' THEN N_LINES - N_BAD ELSE 0 END AS N_LOADED,
+       CASE WHEN OUTCOME = 'loaded' THEN N_BAD ELSE 0 END AS N_REJECTED
+FROM o"""
+
+
+def load_by_file_day(rows: DataFrame, path: str) -> None:
+    """Append fact rows to a table partitioned by DAY in one load per FILE_DAY, each with its own load instant.
+
+    The rows are staged once by FILE_DAY, so that each load reads only its own day.
+    """
+    spark = rows.sparkSession
+    staged = new_workspace(spark, "by-file-day")
+    rows.write.partitionBy("FILE_DAY").parquet(staged)
+    staged = spark.read.parquet(staged)
+    for (day,) in staged.select("FILE_DAY").distinct().orderBy("FILE_DAY").collect():
+        load = staged.where(F.col("FILE_DAY").eqNullSafe(F.lit(day))).withColumn("INGESTION_TIMESTAMP", F.lit(loads.load_instant()))
+        load.select(*FACT_COLUMNS, event_day().alias("DAY")).write.mode("append").partitionBy("DAY").parquet(path)
+
+
+def event_day():
+    """The day of a row's STEP, NULL for steps below 1."""
+    return F.when(F.col("STEP") >= 1, day_of_step("STEP"))
+
+
+def fact_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite a fact table that daily loads left in many small files; report rows and files per day."""
+    ws = new_workspace(spark, "fact_table_compaction")
+    load_by_file_day(fact(spark, data_dir, lineage=True), f"{ws}/v1")
+    compaction.compact_days(spark, f"{ws}/v1", f"{ws}/v2")
+    files = {v: compaction.day_files(spark, f"{ws}/{v}").select(F.col("DAY").alias(v), F.col("FILES").alias(f"FILES_{v}")) for v in ("v1", "v2")}
+    rows = spark.read.parquet(f"{ws}/v2").groupBy(F.col("DAY").cast("int").alias("DAY")).agg(
+        F.count(F.lit(1)).alias("N_ROWS"),
+        F.count_distinct("INGESTION_TIMESTAMP").alias("N_LOADS"),
+        to_money(cents_sum("AMOUNT")).alias("TOTAL_AMOUNT"),
+    )
+    for v, days in files.items():
+        rows = rows.join(days, F.col("DAY").eqNullSafe(F.col(v)), "left")
+    return rows.select("DAY", "N_ROWS", "N_LOADS", "TOTAL_AMOUNT", F.col("FILES_v1").alias("FILES_BEFORE"), F.col("FILES_v2").alias("FILES_AFTER"))
+
+
+# The report's columns that don't depend on how many files a write makes.
+COMPACTED_DAYS_SQL = f"""WITH {FACT_CTE}
+SELECT CASE WHEN STEP >= 1 THEN {sql_day()} END AS DAY, CAST(count(*) AS BIGINT) AS N_ROWS,
+       CAST(count(DISTINCT FILE_DAY) AS BIGINT) AS N_LOADS, {sql_money_sum('AMOUNT')} AS TOTAL_AMOUNT
+FROM fact GROUP BY 1"""

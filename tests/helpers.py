@@ -34,6 +34,6 @@ def assert_same_rows(df, con, sql):
 def duck_over(data_dir: str):
     """A DuckDB connection with the feed tables of ``data_dir`` as views under their names."""
     con = duckdb.connect()
-    for t in ["feed_lines", "feed_files", "txn_types"]:
+    for t in ["feed_lines", "feed_files", "txn_types", "agent_transfers"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
     return con
