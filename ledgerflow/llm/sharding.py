@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.tables import read_documents
-from ledgerflow.sources.workspace import materialize
 
 MOST_BLOCKS = 2048
 NUMPY_LIMIT = 10**9
@@ -74,16 +73,15 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, key: str =
 
     Shard sizes are at most one row apart. Existing columns of these two names are replaced.
     Rows with a null key form a group of their own; an empty table stays empty. Equal keys are
-    told apart by their other columns only as far as results show: rows equal in all columns
-    are interchangeable.
+    told apart by a hash of the whole row, so rows equal in all columns are interchangeable.
     """
     spark = rows.sparkSession
     rows = rows.drop("shard", "slot")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     per_shard = max(1, math.ceil(min(parts, MOST_BLOCKS) / shards))
     blocks = per_shard * shards
-    mixed = lambda k: F.xxhash64(F.lit(seed * 3 + k), F.col(key))
-    group = F.pmod(mixed(0), F.lit(blocks)).cast("int")
+    mixed = lambda k, of="key": F.xxhash64(F.lit(seed * 3 + k), F.col(of))
+    group = F.pmod(mixed(0, key), F.lit(blocks)).cast("int")
     sent = np.zeros(blocks, np.int64)
     for g, n in rows.select(group.alias("g")).groupBy("g").count().collect():
         sent[g] = n
@@ -100,14 +98,14 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, key: str =
     start = np.cumsum(in_block).reshape(shards, per_shard)
     start = np.hstack([np.zeros((shards, 1), np.int64), start[:, :-1] - (start[:, -1:] - in_shard[:, None])]).reshape(-1)
     starts = F.array(*[F.lit(int(x)) for x in start])
-    dealt = rows.withColumn("_group", group).withColumn("_place", F.row_number().over(Window.partitionBy("_group").orderBy(mixed(1), key)))
-    dealt = dealt.withColumn("_block", block_of("_group", "_place"))
-    place = F.row_number().over(Window.partitionBy("_block").orderBy(mixed(2), key))
-    return (
-        dealt.withColumn("shard", F.floor(F.col("_block") / per_shard).cast("int"))
-        .withColumn("slot", (F.element_at(starts, F.col("_block") + 1) + place - 1).cast("long"))
-        .drop("_group", "_place", "_block")
-    )
+    whole = F.xxhash64(*[F.col(f"row.`{c}`") for c, kind in rows.dtypes if "map<" not in kind])
+    order = lambda k: [mixed(k), "key", whole]
+    dealt = rows.select(F.struct("*").alias("row"), F.col(key).alias("key"), group.alias("group"))
+    dealt = dealt.withColumn("place", F.row_number().over(Window.partitionBy("group").orderBy(*order(1))))
+    dealt = dealt.withColumn("block", block_of("group", "place"))
+    place = F.row_number().over(Window.partitionBy("block").orderBy(*order(2)))
+    slot = F.element_at(starts, F.col("block") + 1) + place - 1
+    return dealt.select("row.*", F.floor(F.col("block") / per_shard).cast("int").alias("shard"), slot.cast("long").alias("slot"))
 
 
 def text_size(text: Column) -> Column:
@@ -117,7 +115,6 @@ def text_size(text: Column) -> Column:
 
 def shuffled_shards(spark, data_dir: str) -> DataFrame:
     """Where a uniform shuffle into 16 shards of equal row counts puts every document."""
-    docs = read_documents(spark, data_dir)
+    dealt = shuffle_into_shards(read_documents(spark, data_dir), 16, seed=1)
     crc = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
-    rows = materialize(docs.select("doc_id", text_size(F.col("text")).alias("size"), crc.alias("text_crc32"), F.lit("rows").alias("law")), "shard-rows")
-    return shuffle_into_shards(rows, 16, seed=1).withColumn("grown_shard", F.lit(None).cast("int"))
+    return dealt.select("doc_id", text_size(F.col("text")).alias("size"), crc.alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
