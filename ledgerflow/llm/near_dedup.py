@@ -6,17 +6,16 @@ least ``percent`` of their union are linked, and linked documents form groups.
 1. One pass computes, for each set, ``BANDS * ROWS`` minima. Each run of ``ROWS`` minima
    gives one band key. Only ``BITS`` bits of each mixed minimum are kept, packed in longs.
 2. Equal sets collapse to one representative.
-3. Within each band key, everyone is compared with the smallest member. Counting equal
-   lanes of the packed bits, corrected for lanes equal by chance, estimates the similarity.
-   Pairs that are at least remotely alike (``ALIKE``) connect into clusters.
+3. Within each band key, everyone is compared with the smallest member, and those unlike it with
+   the smallest among themselves. Counting equal lanes of the packed bits, corrected for lanes
+   equal by chance, estimates the similarity. Pairs that are at least remotely alike (``ALIKE``)
+   connect into clusters.
 4. A cluster's full sets meet in one task, or in one task for every two blocks if the cluster
-   is large. There, links are followed from document to document, and the full sets decide. A
-   near copy lacks few of a document's shingles, so it has one of any few more: only documents
-   with one of the rarest are compared. No pairs leave the task, only each document's group.
+   is large. There, links are followed from document to document, and the full sets decide. No
+   pairs leave the task, only each document's group.
 
 With 48 bands of 6 minima, a pair at exactly 0.8 shares no band key with a probability of
-5e-7, and shares 12 on average. Its two documents are in one cluster unless the smallest member of all
-these keys is unlike one of them.
+5e-7, and shares 12 on average.
 """
 
 from collections.abc import Callable, Iterator
@@ -27,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.overlaps import linked_groups
 from ledgerflow.llm.tables import id_bits, read_documents
 from ledgerflow.llm.words import by_bytes, mix, word_hashes
 from ledgerflow.operators.components import smallest_reachable
@@ -136,50 +136,31 @@ def _groups(percent: int) -> Callable[[pa.Table], pa.Table]:
 
     def run(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("rep").combine_chunks()
-        sets = rows["shingles"].chunk(0)
+        sets, ids = rows["shingles"].chunk(0), rows["rep"].to_numpy()
         edges = np.concatenate([[0], np.cumsum(sets.value_lengths().to_numpy())])
-        values, sizes = sets.flatten().to_numpy(), np.diff(edges)
-        root = np.full(len(rows), -1)
-        index = None
-        for first in range(len(rows)):
-            if root[first] >= 0:
-                continue
-            root[first], queue = first, [first]
-            while queue:
-                d = queue.pop()
-                free = np.flatnonzero(root < 0)
-                free = free[100 * np.minimum(sizes[free], sizes[d]) >= percent * np.maximum(sizes[free], sizes[d])]
-                if not len(free):
-                    continue
-                if index is None or len(index[2]) > 2 * (root < 0).sum():
-                    index = _inverted(values, edges, np.flatnonzero(root < 0))
-                low, high = (np.searchsorted(index[0], values[edges[d] : edges[d + 1]], side) for side in ("left", "right"))
-                rare = np.argsort(high - low)[: sizes[d] * (100 - percent) // 100 + 1]
-                free = free[_overlaps(low[rare], high[rare], index[1], len(rows))[free] > 0]
-                if not len(free):
-                    continue
-                both = _overlaps(low, high, index[1], len(rows))[free]
-                near = free[100 * both >= percent * (sizes[free] + sizes[d] - both)]
-                root[near] = first
-                queue += near.tolist()
-        ids = rows["rep"].to_numpy()
+        root = linked_groups(sets.flatten().to_numpy().view(np.uint64), edges, percent)
         return pa.table({"rep": ids, "root": ids[root], "blocks": rows["blocks"]})
 
     return run
 
 
-def _inverted(values: np.ndarray, edges: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The shingles of some rows in order, and the row of each."""
-    n = edges[rows + 1] - edges[rows]
-    at = np.repeat(edges[rows] - (np.cumsum(n) - n), n) + np.arange(n.sum())
-    order = np.argsort(values[at], kind="stable")
-    return values[at][order], np.repeat(rows, n)[order], rows
+def _alike(sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) that connect all documents with a common band key that are at least remotely alike.
 
-
-def _overlaps(low: np.ndarray, high: np.ndarray, owners: np.ndarray, n_rows: int) -> np.ndarray:
-    """How often each row owns one of the places from ``low`` to ``high`` (exclusive) of an index."""
-    n = high - low
-    return np.bincount(owners[np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())], minlength=n_rows)
+    Everyone is compared with the smallest member of each key. Those unlike it are compared again with
+    the smallest among themselves, until none are left.
+    """
+    keys, found = sets.select("rep", F.explode("bands").alias("key")), []
+    x = sets.select(F.col("rep").alias("hub"), F.col("bits").alias("x"))
+    y = sets.select("rep", F.col("bits").alias("y"))
+    while True:
+        hubs = keys.groupBy("key").agg(F.min("rep").alias("hub"), F.count(F.lit(1)).alias("members")).where("members > 1")
+        spokes = materialize(keys.join(hubs, "key").where("rep != hub").select("key", "rep", "hub"), "near-spokes")
+        pairs = spokes.select("rep", "hub").distinct().join(y, "rep").join(x, "hub")
+        found.append(materialize(pairs.where(estimated_similarity(F.col("x"), F.col("y")) >= ALIKE).select("hub", "rep"), "near-alike"))
+        keys = materialize(spokes.join(found[-1], ["rep", "hub"], "left_anti").select("rep", "key"), "near-unlike")
+        if keys.isEmpty():
+            return reduce(DataFrame.unionByName, found).select(F.col("hub").alias("a"), F.col("rep").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -202,13 +183,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .select(*SET_KEY, F.col("first.doc_id").alias("rep"), "first.bands", "first.bits"),
         "near-classes",
     )
-    keys = sets.select("rep", F.explode("bands").alias("key"))
-    hubs = keys.groupBy("key").agg(F.min("rep").alias("hub"), F.count(F.lit(1)).alias("members")).where("members > 1")
-    spokes = keys.join(hubs, "key").where("rep != hub").select("rep", "hub").distinct()
-    x = sets.select(F.col("rep").alias("hub"), F.col("bits").alias("x"))
-    y = sets.select("rep", F.col("bits").alias("y"))
-    alike = spokes.join(y, "rep").join(x, "hub").where(estimated_similarity(F.col("x"), F.col("y")) >= ALIKE)
-    clusters = materialize(smallest_reachable(alike.select(F.col("hub").alias("a"), F.col("rep").alias("b"))), "near-clusters")
+    clusters = materialize(smallest_reachable(_alike(sets)), "near-clusters")
     roots = materialize(_grouped(clusters, sets, texts, width, percent), "near-roots")
 
     of_set = sets.select(*SET_KEY, "rep").join(roots, "rep", "left").select(*SET_KEY, F.coalesce("root", "rep").alias("root"))

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.near_dedup import shingle_sets
+from ledgerflow.llm.overlaps import linked_groups, most_missing
 from ledgerflow.llm.tables import id_bits, read_documents
 from ledgerflow.llm.words import by_bytes, mix
 from ledgerflow.operators.components import smallest_reachable
@@ -38,15 +39,10 @@ SET_KEY = ["set_sum", "set_xor", "n_shingles"]
 Batches = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
-def _missing(size: int, percent: int) -> int:
-    """The most shingles of a set of this size that a linked set can lack."""
-    return size * (100 - percent) // 100
-
-
 def _boundary(counts: dict[int, int], percent: int) -> int:
     """The largest small size, chosen so that small and large sets together write the fewest rows."""
-    subsets = lambda s: sum(comb(s, k) for k in range(_missing(s, percent) + 1))
-    lists = lambda s: 2 * _missing(s, percent) + 1 + s
+    subsets = lambda s: sum(comb(s, k) for k in range(most_missing(s, percent) + 1))
+    lists = lambda s: 2 * most_missing(s, percent) + 1 + s
     large = lambda most: sum(n * lists(s) for s, n in counts.items() if 100 * s >= percent * (most + 1))
     small, costs = 0, [large(0)]
     for size in range(1, MOST_SMALL + 1):
@@ -107,8 +103,8 @@ def _subsets(percent: int, boundary: int) -> Callable[[np.ndarray], tuple]:
         if not 0 < size <= boundary:
             return ()
         codes = mix(shingles)
-        left_out = [codes[list(c)].sum(dtype=np.uint64) for k in range(_missing(size, percent) + 1) for c in combinations(range(size), k)]
-        held = np.repeat(np.arange(size, size - _missing(size, percent) - 1, -1), [comb(size, k) for k in range(_missing(size, percent) + 1)])
+        left_out = [codes[list(c)].sum(dtype=np.uint64) for k in range(most_missing(size, percent) + 1) for c in combinations(range(size), k)]
+        held = np.repeat(np.arange(size, size - most_missing(size, percent) - 1, -1), [comb(size, k) for k in range(most_missing(size, percent) + 1)])
         return mix(codes.sum(dtype=np.uint64) - np.array(left_out, np.uint64)).view(np.int64), held
 
     return make
@@ -120,7 +116,7 @@ def _lowest(percent: int, boundary: int) -> Callable[[np.ndarray], tuple]:
     def make(shingles: np.ndarray) -> tuple:
         if not len(shingles) or 100 * len(shingles) < percent * (boundary + 1):
             return ()
-        return (shingles[: 2 * _missing(len(shingles), percent) + 1].view(np.int64),)
+        return (shingles[: 2 * most_missing(len(shingles), percent) + 1].view(np.int64),)
 
     return make
 
@@ -147,57 +143,14 @@ def _found_together(lowest: DataFrame, sizes: DataFrame, percent: int) -> DataFr
     return leading.join(first, "key").where("a != rep").select("a", F.col("rep").alias("b")).distinct()
 
 
-def _inverted(values: np.ndarray, edges: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The shingles of some rows in order, and the row of each: one list after another."""
-    at = _spread(edges[rows], edges[rows + 1])
-    order = np.argsort(values[at], kind="stable")
-    return values[at][order], np.repeat(rows, edges[rows + 1] - edges[rows])[order]
-
-
-def _spread(low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """All whole numbers from each ``low`` up to its ``high``, exclusive."""
-    n = high - low
-    return np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())
-
-
 def _scanned(percent: int) -> Callable[[pa.Table], pa.Table]:
-    """Links (a, b) that connect each group of linked sets in a task.
-
-    Lists hold only sets without a group and are made anew whenever half of them have found one, so
-    the many sets of a large group are not scanned again for each of its members.
-    """
+    """Links (a, b) that connect each group of linked sets in a task."""
 
     def run(rows: pa.Table) -> pa.Table:
-        sets = rows["shingles"].combine_chunks()
+        sets, ids = rows["shingles"].combine_chunks(), rows["rep"].to_numpy()
         edges = np.concatenate([[0], np.cumsum(sets.value_lengths().to_numpy())])
-        values, sizes, ids = sets.flatten().to_numpy().view(np.uint64), np.diff(edges), rows["rep"].to_numpy()
-        free, left = np.ones(len(ids), bool), len(ids)
-        (shingles, owners), listed = _inverted(values, edges, np.arange(len(ids))), len(ids)
-        a, b = [], []
-        for first in range(len(ids)):
-            if not free[first]:
-                continue
-            free[first], left, queue = False, left - 1, [first]
-            while queue and left:
-                if 2 * left < listed:
-                    (shingles, owners), listed = _inverted(values, edges, np.flatnonzero(free)), left
-                one = queue.pop()
-                own = values[edges[one] : edges[one + 1]]
-                low, high = np.searchsorted(shingles, own), np.searchsorted(shingles, own, "right")
-                rare = np.argsort(high - low, kind="stable")[: _missing(len(own), percent) + 1]
-                near = np.unique(owners[_spread(low[rare], high[rare])])
-                near = near[free[near] & (100 * np.minimum(sizes[near], len(own)) >= percent * np.maximum(sizes[near], len(own)))]
-                if not len(near):
-                    continue
-                theirs = values[_spread(edges[near], edges[near + 1])]
-                met = own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs
-                both = np.add.reduceat(met, np.cumsum(sizes[near]) - sizes[near], dtype=np.int64)
-                near = near[100 * both >= percent * (sizes[near] + len(own) - both)]
-                free[near], left = False, left - len(near)
-                queue += near.tolist()
-                a.append(np.full(len(near), ids[one]))
-                b.append(ids[near])
-        return pa.table({k: np.concatenate([np.zeros(0, np.int64), *v]) for k, v in (("a", a), ("b", b))})
+        root = linked_groups(sets.flatten().to_numpy().view(np.uint64), edges, percent)
+        return pa.table({"a": ids[root], "b": ids}).filter(pa.array(root != np.arange(len(ids))))
 
     return run
 
