@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import read_documents
+from ledgerflow.llm.tables import read_documents, unused
 from ledgerflow.sources.workspace import materialize
 
 RUN_SCHEMA = "lane int, digest binary, n_bytes long, hash long, keep_id long, n_keep long, group_size long"
@@ -133,15 +133,16 @@ def drop_exact_duplicates(docs: DataFrame, keep: str = "smallest", **tree) -> Da
     Cases as in ``exact_duplicates``; of repeated rows with one doc_id and text, one stays.
     """
     groups = materialize(merge_runs(text_digests(docs), keep, **tree).filter("group_size > 1"), "copies")
-    group = groups.select(F.struct("*").alias("_group"))
+    name = unused(docs, "group")
+    group = groups.select(F.struct("*").alias(name))
     text = F.coalesce(docs["text"], F.lit(""))
-    match = (F.col("_group.digest") == F.unhex(F.sha2(text, 256))) & (F.col("_group.n_bytes") == F.octet_length(text))
+    match = (F.col(f"{name}.digest") == F.unhex(F.sha2(text, 256))) & (F.col(f"{name}.n_bytes") == F.octet_length(text))
     columns = [docs[c] for c in docs.columns]
-    joined = docs.join(group, match, "left").filter(F.col("_group").isNull() | docs["doc_id"].eqNullSafe(F.col("_group.keep_id")))
-    once = F.col("_group").isNull() | (F.col("_group.n_keep") == 1)
+    joined = docs.join(group, match, "left").filter(F.col(name).isNull() | docs["doc_id"].eqNullSafe(F.col(f"{name}.keep_id")))
+    once = F.col(name).isNull() | (F.col(f"{name}.n_keep") == 1)
     if groups.filter("n_keep > 1").isEmpty():
         return joined.select(*columns)
-    repeated = joined.filter(~once).dropDuplicates(["_group"])
+    repeated = joined.filter(~once).dropDuplicates([name])
     return joined.filter(once).select(*columns).unionByName(repeated.select(*columns))
 
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import read_documents
+from ledgerflow.llm.tables import read_documents, unused
 from ledgerflow.sources.workspace import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -94,11 +94,12 @@ def mix_documents(docs: DataFrame, seed: int = 0, **targets) -> DataFrame:
     of ``mix_plan``.
     """
     sizes = docs.select("source", word_count(F.col("text")).alias("size"))
-    rates = materialize(source_targets(sizes, **targets).select(F.struct("source", "rate").alias("_mix_source")), "mix-rates")
-    times = copies(F.col("_mix_source.rate"), draw(seed, docs["doc_id"], docs["text"]))
+    mix, copy = unused(docs, "mix"), unused(docs, "copy")
+    rates = materialize(source_targets(sizes, **targets).select(F.struct("source", "rate").alias(mix)), "mix-rates")
+    times = copies(F.col(f"{mix}.rate"), draw(seed, docs["doc_id"], docs["text"]))
     return (
-        docs.join(rates, docs["source"].eqNullSafe(F.col("_mix_source.source")))
-        .withColumn("_mix_copy", F.explode(F.array_repeat(F.lit(True), times.cast("int"))))
+        docs.join(rates, docs["source"].eqNullSafe(F.col(f"{mix}.source")))
+        .withColumn(copy, F.explode(F.array_repeat(F.lit(True), times.cast("int"))))
         .select(*[docs[c] for c in docs.columns])
     )
 

@@ -11,6 +11,14 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def unused(rows: DataFrame, name: str) -> str:
+    """``name``, with as many underscores behind it as it takes to be no column of ``rows``."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 MOST_BITS = 1 << 30
 
 

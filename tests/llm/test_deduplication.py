@@ -1,12 +1,15 @@
 import hashlib
 import random
 import re
+import time
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from corpus import COLUMNS, corpus, in_order, odd_corpora, sentence
 
 from ledgerflow.llm import exact_dedup, near_dedup, substrings
+from ledgerflow.llm.overlaps import linked_groups
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -134,3 +137,22 @@ def test_removing_repeats_returns_the_kept_text_with_all_columns(spark):
     for name, odd in odd_corpora(spark).items():
         others = [c for c in odd.columns if c != "text"]
         assert in_order(substrings.remove_repeats(odd), *others) == in_order(odd, *others), name
+
+
+def test_near_copies_meet_past_a_smallest_member_unlike_both(spark):
+    """Made-up signatures: 1 shares a band key with 2 and 3 but no bits; 2 and 3 agree in all bits."""
+    ones, zeros = [-1] * 9, [0] * 9
+    sets = spark.createDataFrame([(1, [7], ones), (2, [7], zeros), (3, [7], zeros), (4, [8], zeros)], "rep long, bands array<long>, bits array<long>")
+    assert in_order(near_dedup._alike(sets), "*") == [(2, 3)]
+
+
+def test_grouping_time_follows_the_number_of_alike_but_unlinked_sets():
+    """Made-up notices of which each has two shingles of its own among eight: no list leads from one to another."""
+    seconds = []
+    for n in (20_000, 100_000):
+        own = np.arange(2 * n, dtype=np.uint64).reshape(n, 2) + np.uint64(1000)
+        sets = np.hstack([np.tile(np.arange(6, dtype=np.uint64), (n, 1)), own])
+        start = time.perf_counter()
+        assert (linked_groups(sets.reshape(-1), np.arange(n + 1) * 8, 80) == np.arange(n)).all()
+        seconds.append(time.perf_counter() - start)
+    assert seconds[1] < 12 * seconds[0]
