@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.jobs.common import FACT_CTE, fact, sql_cents, sql_day, sql_hour
-from ledgerflow.operators import accounts, features
+from ledgerflow.operators import accounts, drift, features
 
 FIXED_FACT = [
     "TRANS_ID",
@@ -106,11 +106,40 @@ _F01 = ",\n       ".join(
     f"CAST({n} AS INTEGER) AS F_{n}" for n in features.INDICATORS
 )
 
-ML_FEATURE_TABLE_SQL = f"""WITH {FACT_CTE}, {_CHANGES}, {_FLAGS}
-SELECT TRANS_ID, CASE WHEN AMOUNT >= 0 THEN ln(1 + AMOUNT) END AS LOG_AMOUNT, {sql_hour()} AS HOUR,
+_FEATURES = f"""CASE WHEN AMOUNT >= 0 THEN ln(1 + AMOUNT) END AS LOG_AMOUNT, {sql_hour()} AS HOUR,
        {_ONE_HOT},
        CAST(OD AS DOUBLE) AS ORIG_DELTA, CAST(DD AS DOUBLE) AS DEST_DELTA,
        CAST(OE AS DOUBLE) AS ORIG_ERROR, CAST(DE AS DOUBLE) AS DEST_ERROR,
        {_F01},
-       CAST(IS_FRAUD AS INTEGER) AS LABEL
+       CAST(IS_FRAUD AS INTEGER) AS LABEL"""
+
+ML_FEATURE_TABLE_SQL = f"""WITH {FACT_CTE}, {_CHANGES}, {_FLAGS}
+SELECT TRANS_ID, {_FEATURES}
 FROM flags WHERE IS_FRAUD IS NOT NULL"""
+
+
+def feature_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day from 25 on has moved, feature by feature, from the training days 1 to 24."""
+    return drift.feature_drift(fact(spark, data_dir, lineage=True))
+
+
+_PLAIN = ["HOUR", *[f"T_{t}" for t in ["CASH_IN", "CASH_OUT", "DEBIT", "PAYMENT", "TRANSFER"]], *[f"F_{n}" for n in features.INDICATORS], "LABEL"]
+_GROUPED = {"LOG_AMOUNT": "CASE WHEN isfinite(LOG_AMOUNT) THEN floor(LOG_AMOUNT) ELSE LOG_AMOUNT END"}
+_GROUPED |= {c: f"sign({c}) * (1 + floor(ln(1 + abs({c}))))" for c in drift.MOVEMENTS}
+_GROUPED |= {c: c for c in _PLAIN}
+_VALUES = "\n  UNION ALL ".join(f"SELECT D, '{f}' AS FEATURE, coalesce(CAST({g} AS VARCHAR), 'NULL') AS G FROM m" for f, g in _GROUPED.items())
+
+FEATURE_DRIFT_BY_DAY_SQL = f"""WITH {FACT_CTE}, {_CHANGES}, {_FLAGS},
+m AS (
+  SELECT CASE WHEN FILE_DAY > 24 THEN FILE_DAY ELSE 0 END AS D, {_FEATURES}
+  FROM flags WHERE IS_FRAUD IS NOT NULL AND FILE_DAY BETWEEN 1 AND 31
+),
+v AS (
+  {_VALUES}
+),
+s AS (SELECT D, FEATURE, G, count(*) / sum(count(*)) OVER (PARTITION BY D, FEATURE) AS P FROM v GROUP BY D, FEATURE, G),
+n AS (SELECT D, count(*) AS N_ROWS FROM m WHERE D > 0 GROUP BY D),
+g AS (SELECT DISTINCT n.D, N_ROWS, FEATURE, G FROM n, s)
+SELECT g.D AS DAY, g.FEATURE, N_ROWS, sum(abs(coalesce(a.P, 0) - coalesce(b.P, 0))) / 2 AS DRIFT
+FROM g LEFT JOIN s a ON a.D = g.D AND a.FEATURE = g.FEATURE AND a.G = g.G LEFT JOIN s b ON b.D = 0 AND b.FEATURE = g.FEATURE AND b.G = g.G
+GROUP BY ALL"""

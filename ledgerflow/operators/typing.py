@@ -115,18 +115,21 @@ def _type_of(field: str) -> Column:
     )
 
 
-def infer_file_types(lines: DataFrame, fields=RAW_FIELDS) -> DataFrame:
+def infer_file_types(lines: DataFrame, fields=RAW_FIELDS, also=()) -> DataFrame:
     """Per file: the inferred type and NULL count of each field, one row per file.
 
+    ``also`` are further aggregates, with names, to take along.
+
     One aggregation by file name; partial aggregation runs map-side, so each task
     sends one small row per file it read, whatever the file's size.
     """
     aggs = [a for f in fields for a in _infer_aggs(f)]
-    per_file = lines.groupBy("file_name").agg(*aggs)
+    per_file = lines.groupBy("file_name").agg(*aggs, *also)
     return per_file.select(
         "file_name",
         *[_type_of(f).alias(f"{f}__type") for f in fields],
         *[F.col(f"{f}__nulls") for f in fields],
+        *per_file.columns[len(aggs) + 1 :],
     )
 
 
