@@ -34,7 +34,7 @@ def _headers(spark: SparkSession, root: str) -> DataFrame:
     """file_name and names: the column names in the first line of each file."""
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id(), "value")
     first = spark.read.schema("value string, file_name string").text(root).select("file_name", place.alias("line"))
-    names = F.split(F.regexp_replace("line.value", '["﻿\r]', ""), ",")
+    names = F.split(F.regexp_replace("line.value", '["\ufeff\r]', ""), ",")
     return first.groupBy("file_name").agg(F.min("line").alias("line")).select("file_name", names.alias("names"))
 
 
