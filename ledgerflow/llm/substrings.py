@@ -14,11 +14,14 @@ several times its size, so two sketches with one bit of count ("twice or more")
 Only documents that lose words are shuffled with their texts; all others pass as they are
 where they are read.
 
-The sketches grow with the corpus up to ``MOST_CELLS`` cells each. Beyond that they fill up
-and more windows are grouped exactly; results stay the same.
+Sketches have a cell for every four bytes of text. A corpus that needs more than ``MOST_CELLS``
+cells splits its anchors into ranges, and each range has sketches and a scan of the texts of its
+own. So as many windows pass by chance in a large corpus as in a small one, and no task holds
+more than one range's sketches.
 """
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from ledgerflow.llm.tables import id_bits, read_documents
+from ledgerflow.llm.tables import id_bits, read_documents, unused
 from ledgerflow.llm.words import by_bytes, mix, text_bytes, word_edges, word_hashes
 from ledgerflow.sources.workspace import materialize
 
@@ -41,6 +44,15 @@ PART = 1 << 21
 HIT = "h1 long, h2 int, doc_id long, place long"
 
 
+Range = tuple[int, int]
+
+
+def _within(anchors: np.ndarray, part: Range) -> np.ndarray:
+    """Which anchors are in one of several ranges of their hashes, given as (its number, number of ranges)."""
+    k, parts = part
+    return (mix(anchors) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32) == np.uint64(k)
+
+
 def _scales(seed: int, n: int) -> np.ndarray:
     return mix(np.arange(1, n + 1, dtype=np.uint64) + np.uint64(seed << 32)) | np.uint64(1)
 
@@ -75,17 +87,17 @@ class Windows:
         """The cell of each anchor in each sketch of 2**power cells; sketches lie one after another."""
         return [(anchors * s >> np.uint64(64 - power)) + np.uint64(k << power) for k, s in enumerate(_scales(2, SKETCHES))]
 
-    def repeated(self, twice: np.ndarray, power: int) -> np.ndarray:
-        """Numbers of the windows that the sketches estimate to be in two documents or more."""
+    def repeated(self, twice: np.ndarray, power: int, part: Range) -> np.ndarray:
+        """Numbers of the range's windows that its sketches estimate to be in two documents or more."""
         new = np.ones(len(self.anchor), bool)
         new[1:] = self.anchor[1:] != self.anchor[:-1]
-        met = np.ones(int(new.sum()), bool)
+        met = _within(self.anchor[new], part)
         for c in self.cells(self.anchor[new], power):
             met &= (twice[c >> np.uint64(3)] >> (c & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
         return np.flatnonzero(met[np.cumsum(new) - 1]) if len(new) else np.zeros(0, np.int64)
 
 
-def _counted(power: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _counted(power: int, of: Range) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The cells that a task met once and those it met more often, by shard."""
 
     def sent(met: list[np.ndarray]) -> pa.RecordBatch:
@@ -102,8 +114,9 @@ def _counted(power: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
             for part in by_bytes(batch, "text", PART):
                 w = Windows(part["text"])
                 _, one = np.unique(w.anchor ^ mix(w.row.astype(np.uint64)), return_index=True)
-                met += w.cells(w.anchor[one], power)
-                size += len(one)
+                anchors = w.anchor[one][_within(w.anchor[one], of)]
+                met += w.cells(anchors, power)
+                size += len(anchors)
                 if size > PART:
                     yield sent(met)
                     met, size = [], 0
@@ -132,18 +145,22 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield done()
 
 
-def repeat_sketch(docs: DataFrame) -> tuple[np.ndarray, int]:
-    """The merged sketches as bits, and the power of two of cells in each: a cell for every four bytes of text."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    power = min(MOST_CELLS.bit_length() - 1, max(SHARD, (size // 4).bit_length()))
-    cells = docs.select("text").mapInArrow(_counted(power), "shard int, once binary, more binary")
+def sketch_plan(size: int, most_cells: int = MOST_CELLS) -> tuple[int, int]:
+    """The power of two of cells in a sketch, and the number of ranges, for ``size`` bytes of text."""
+    power, most = (size // 4).bit_length(), most_cells.bit_length() - 1
+    return max(SHARD, min(power, most)), 1 << max(0, power - most)
+
+
+def repeat_sketch(docs: DataFrame, power: int, part: Range = (0, 1)) -> np.ndarray:
+    """The merged sketches of 2**power cells each, as bits, of the anchors in one range."""
+    cells = docs.select("text").mapInArrow(_counted(power, part), "shard int, once binary, more binary")
     shards = SKETCHES << (power - SHARD)
     merged = cells.repartitionById(shards, "shard").sortWithinPartitions("shard").mapInArrow(_merged, "shard int, bits binary")
     bits = np.zeros((SKETCHES << power) // 8, np.uint8)
     for row in merged.toLocalIterator():
         part = np.frombuffer(row["bits"], np.uint8)
         bits[row["shard"] * len(part) : (row["shard"] + 1) * len(part)] = part
-    return bits, power
+    return bits
 
 
 def _row_marks(w: Windows) -> np.ndarray:
@@ -152,37 +169,37 @@ def _row_marks(w: Windows) -> np.ndarray:
     return (mix(sums[w.at[1:]] - sums[w.at[:-1]]) >> np.uint64(33)).astype(np.int64)
 
 
-def _hits(sketch, power: int, marked: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _hits(sketch, power: int, part: Range, marked: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The windows that the sketches can't rule out, with their hashes and places."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in by_bytes(batch, "text", PART):
-                w = Windows(part["text"])
-                found = w.repeated(sketch.value, power)
+            for some in by_bytes(batch, "text", PART):
+                w = Windows(some["text"])
+                found = w.repeated(sketch.value, power, part)
                 row, start = w.row[found], w.start[found]
                 place = start - w.at[row]
                 if marked:
                     place |= _row_marks(w)[row] << 32
                 h1, h2 = (_runs(w.hashes, WINDOW, seed)[start] for seed in (3, 4))
-                own = part["doc_id"].fill_null(NO_ID).take(pa.array(row))
+                own = some["doc_id"].fill_null(NO_ID).take(pa.array(row))
                 columns = [pa.array(h1.view(np.int64)), pa.array((h2 >> np.uint64(32)).astype(np.uint32).view(np.int32)), own, pa.array(place)]
                 yield pa.RecordBatch.from_arrays(columns, ["h1", "h2", "doc_id", "place"])
 
     return run
 
 
-def _rows(losing, marked: bool, want: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _rows(losing, cell_name: str, mark_name: str, marked: bool, want: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Rows of documents that may lose words (``want``), with a mark each, or all other rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cell = batch["_cell"].to_numpy()
+            cell = batch[cell_name].to_numpy()
             hit = (losing.value[cell >> 3] >> (cell & 7).astype(np.uint8) & 1).astype(bool)
-            for part in by_bytes(batch.filter(pa.array(hit == want)).drop_columns(["_cell"]), "text", PART):
+            for part in by_bytes(batch.filter(pa.array(hit == want)).drop_columns([cell_name]), "text", PART):
                 if want:
                     marks = _row_marks(Windows(part["text"])) if marked else np.zeros(part.num_rows, np.int64)
-                    part = part.append_column("_mark", pa.array(marks))
+                    part = part.append_column(mark_name, pa.array(marks))
                 yield part
 
     return run
@@ -205,42 +222,54 @@ def _cut(texts: pa.Array, starts: pa.ListArray) -> pa.Array:
     return pa.Array.from_buffers(pa.string(), len(texts), [None, pa.py_buffer(edges), pa.py_buffer(data[kept])])
 
 
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in by_bytes(batch, "text", PART):
-            text, starts = part["text"], part["_starts"]
-            kept = pc.if_else(starts.is_valid(), _cut(text, starts).cast(text.type), text)
-            yield part.set_column(part.schema.get_field_index("text"), "text", kept).drop_columns(["_starts"])
+def _finish(starts_name: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in by_bytes(batch, "text", PART):
+                text, starts = part["text"], part[starts_name]
+                kept = pc.if_else(starts.is_valid(), _cut(text, starts).cast(text.type), text)
+                yield part.set_column(part.schema.get_field_index("text"), "text", kept).drop_columns([starts_name])
+
+    return run
+
+
+def repeat_candidates(own: DataFrame, marked: bool, most_cells: int = MOST_CELLS) -> DataFrame:
+    """Hashes, doc_id and place of each window of ``own`` (doc_id, text) that the sketches can't rule out."""
+    size = own.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    power, parts = sketch_plan(size, most_cells)
+    share = own.sparkSession.sparkContext.broadcast
+    found = [own.mapInArrow(_hits(share(repeat_sketch(own, power, (k, parts))), power, (k, parts), marked), HIT) for k in range(parts)]
+    return reduce(DataFrame.union, found)
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, most_cells: int = MOST_CELLS) -> DataFrame:
     """``docs`` with all their columns, and ``text`` without the passages that an earlier document has.
 
     Words are runs of characters other than ASCII white space; a removed word takes the white
     space behind it along, and all else stays as it is. Windows are judged on the input, not on
     what is left. A text of which nothing is left stays as a row. Null and empty texts have no
     words. Rows without a doc_id come after all others. Repeated rows of one doc_id take nothing
-    from each other. An empty table gives an empty result.
+    from each other. Other columns may have any name. An empty table gives an empty result.
     """
     own = docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text")
-    share = docs.sparkSession.sparkContext.broadcast
-    bits, power = repeat_sketch(own)
     marked = not own.groupBy("doc_id").count().where("count > 1").isEmpty()
-    hits = own.mapInArrow(_hits(share(bits), power, marked), HIT)
+    hits = repeat_candidates(own, marked, most_cells)
     first = hits.groupBy("h1", "h2").agg(F.min("doc_id").alias("first"))
+    id_name, own_name, starts_name, cell_name, mark_name = (unused(docs, c) for c in ("_id", "_own", "_starts", "_cell", "_mark"))
     starts = (
         hits.join(first, ["h1", "h2"])
         .where("doc_id > first")
-        .groupBy(F.col("doc_id").alias("_id"), F.shiftright("place", 32).alias("_own"))
-        .agg(F.collect_list(F.col("place").bitwiseAND(F.lit(0xFFFFFFFF))).alias("_starts"))
+        .groupBy(F.col("doc_id").alias(id_name), F.shiftright("place", 32).alias(own_name))
+        .agg(F.collect_list(F.col("place").bitwiseAND(F.lit(0xFFFFFFFF))).alias(starts_name))
     )
     starts = materialize(starts, "repeats")
-    cell, losing = id_bits(starts, "_id")
+    cell, losing = id_bits(starts, id_name)
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
-    rows, losing = docs.withColumn("_cell", cell(key)), share(losing)
-    open_rows = rows.mapInArrow(_rows(losing, marked, True), StructType([*docs.schema, StructField("_mark", LongType())]))
-    rest = open_rows.join(starts, (key == F.col("_id")) & (F.col("_mark") == F.col("_own")), "left").drop("_id", "_own", "_mark")
-    return rows.mapInArrow(_rows(losing, marked, False), docs.schema).union(rest.mapInArrow(_finish, docs.schema))
+    rows, losing = docs.withColumn(cell_name, cell(key)), docs.sparkSession.sparkContext.broadcast(losing)
+    pick = lambda want: _rows(losing, cell_name, mark_name, marked, want)
+    open_rows = rows.mapInArrow(pick(True), StructType([*docs.schema, StructField(mark_name, LongType())]))
+    rest = open_rows.join(starts, (key == F.col(id_name)) & (F.col(mark_name) == F.col(own_name)), "left").drop(id_name, own_name, mark_name)
+    return rows.mapInArrow(pick(False), docs.schema).union(rest.mapInArrow(_finish(starts_name), docs.schema))
 
 
 def _joined(text: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 #: Names that operators use for results or inside.
-CLASHING = ["score", "rep", "root", "key", "keep_id", "digest", "rate", "size", "shard", "slot", "copies", "ids", "cell", "mark", "label", "kind", "next", "mix", "copy", "group", "place", "block", "row", "_group", "_block", "_place", "_mix_source"]
+CLASHING = ["score", "rep", "root", "key", "keep_id", "digest", "rate", "size", "shard", "slot", "copies", "ids", "cell", "mark", "label", "kind", "next", "mix", "copy", "group", "place", "block", "row", "_group", "_block", "_place", "_mix_source", "_cell", "_mark", "_id", "_own", "_starts"]
 WORDS = "river stone green slow paper under quiet seven walks morning glass table north follow".split()
 
 

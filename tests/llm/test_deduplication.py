@@ -156,3 +156,16 @@ def test_grouping_time_follows_the_number_of_alike_but_unlinked_sets():
         assert (linked_groups(sets.reshape(-1), np.arange(n + 1) * 8, 80) == np.arange(n)).all()
         seconds.append(time.perf_counter() - start)
     assert seconds[1] < 12 * seconds[0]
+
+
+def test_ranges_of_anchors_lose_no_repeat(spark):
+    docs = corpus(spark)
+    size = sum(len((r.text or "").encode()) for r in docs.collect())
+    assert substrings.sketch_plan(size, 1 << 14)[1] >= 4
+    assert in_order(substrings.remove_repeats(docs, most_cells=1 << 14), "*") == in_order(substrings.remove_repeats(docs), "*")
+
+
+def test_sketches_have_as_many_cells_a_byte_at_any_size():
+    for size in (0, 10**6, 10**9, 10**11, 10**14):
+        power, parts = substrings.sketch_plan(size)
+        assert parts * 2**power * 4 >= size and 2**power <= substrings.MOST_CELLS
