@@ -6,6 +6,7 @@ from pyspark.sql.window import Window
 
 from ledgerflow.functions.money import cents, to_money
 from ledgerflow.functions.parse import finite
+from ledgerflow.operators.running import in_blocks, with_running
 
 
 def reassembled_thefts(fact_with_lineage: DataFrame) -> DataFrame:
@@ -111,3 +112,51 @@ def fraud_pair_chains(fact_with_lineage: DataFrame, transfers: DataFrame, hours:
     return pairs.join(next_ones, ["AGENT", "STEP"], "left").select(
         "FILE_NAME", "LINE_NO", "STEP", "AMOUNT", "VICTIM", "CASHED_OUT", "AGENT", count("N_NEXT"), "AMOUNT_NEXT", count("N_RECEIVERS"), "FIRST_NEXT_STEP"
     )
+
+
+def stolen_cash_traces(fact_with_lineage: DataFrame, transfers: DataFrame) -> DataFrame:
+    """Agents' transfers that pass on stolen cash, with how much of it, first in, first out.
+
+    An agent's transfer uses up the oldest cash not yet passed on; the part that no cash covers is
+    the agent's own money. Within a step, cash comes before transfers. Copies of a transfer_id count
+    once, and agents are compared by exact text.
+
+    What is passed on after a transfer is that before it plus its amount, but never more than all cash
+    so far. Before it, this equals all earlier transfers plus the least value that cash minus transfers
+    has had. So each transfer covers a span of the agent's cash, and the stolen part of a span is the
+    difference of the stolen cash below its two ends. All of these are running totals, which don't
+    gather a busy agent in one task.
+    """
+    none, zero = F.lit(None), F.lit(0).cast("decimal(38,2)")
+    cash = fact_with_lineage.withColumn("money", cents("AMOUNT")).where("TYPE = 'CASH_OUT' AND NAME_DEST IS NOT NULL AND STEP IS NOT NULL AND money > 0")
+    cash = cash.select(F.col("NAME_DEST").alias("agent"), F.col("STEP").alias("step"), "FILE_NAME", "LINE_NO", none.cast("long").alias("transfer_id"), none.cast("string").alias("receiver"), "money", F.coalesce("IS_FRAUD", F.lit(False)).alias("stolen"))
+    sent = transfers.where("agent IS NOT NULL AND step IS NOT NULL AND amount > 0").dropDuplicates(["transfer_id"])
+    sent = sent.select("agent", "step", none.cast("string").alias("FILE_NAME"), none.cast("int").alias("LINE_NO"), "transfer_id", "receiver", F.col("amount").cast("decimal(38,2)").alias("money"), F.lit(False).alias("stolen"))
+    robbed = cash.where("stolen").select("agent").distinct()
+    moves = cash.unionByName(sent).withColumn("sent", F.col("transfer_id").isNotNull()).join(robbed, "agent", "left_semi")
+
+    order, money = ["step", "sent", "FILE_NAME", "LINE_NO", "transfer_id"], F.col("money")
+    moves = with_running(
+        in_blocks(moves, ["agent"], order), ["agent"], order, received=("sum", F.when(F.col("sent"), zero).otherwise(money)), passed=("sum", F.when(F.col("sent"), money).otherwise(zero))
+    )
+    left_before = F.col("received") - F.col("passed") + F.when(F.col("sent"), money).otherwise(-money)
+    moves = with_running(moves, ["agent"], order, least=("min", left_before))
+    begins = F.when(F.col("sent"), F.col("passed") - money + F.col("least")).otherwise(F.col("received") - money)
+    spans = moves.withColumn("begins", begins).withColumn("ends", F.least("received", F.col("begins") + money)).where("(sent OR stolen) AND ends > begins")
+
+    edges = F.when(F.col("sent"), F.array("begins", "ends")).otherwise(F.array("begins"))
+    points = spans.select("agent", "step", "transfer_id", "receiver", "money", "sent", "ends", F.explode(edges).alias("at"))
+    order = ["at", "sent", "transfer_id"]
+    points = with_running(
+        in_blocks(points, ["agent"], order), ["agent"], order, stolen=("sum", F.when(~F.col("sent"), money).otherwise(zero)), reach=("max", F.when(~F.col("sent"), F.col("ends")))
+    )
+    below = F.col("stolen") - F.greatest(F.coalesce(F.col("reach") - F.col("at"), zero), zero)
+    traced = points.where("sent").groupBy("transfer_id", "agent", "step", "receiver", "money").agg((F.max(below) - F.min(below)).alias("stolen"))
+    return traced.where("stolen > 0").select(
+        F.col("transfer_id").alias("TRANSFER_ID"),
+        F.col("agent").alias("AGENT"),
+        F.col("step").alias("STEP"),
+        F.col("receiver").alias("RECEIVER"),
+        F.col("money").cast("decimal(20,2)").alias("AMOUNT"),
+        F.col("stolen").cast("decimal(20,2)").alias("STOLEN"),
+    )

@@ -67,3 +67,38 @@ def test_stopped_transfers_start_no_chain_and_pairs_follow_line_order(spark):
     transfers = spark.createDataFrame([(1, "A", 6, "x", Decimal(1)), (1, "A", 6, "x", Decimal(1))], "transfer_id long, agent string, step int, receiver string, amount decimal(20,2)")
     got = thefts.fraud_pair_chains(spark.createDataFrame(rows, FACT), transfers).orderBy("LINE_NO").select("LINE_NO", "CASHED_OUT", "AGENT", "N_NEXT", "AMOUNT_NEXT")
     assert [tuple(r) for r in got.collect()] == [(2, True, "A", 1, Decimal(1)), (5, True, None, 0, None), (7, False, None, 0, None)]
+
+
+def expected_traces(cash, sent):
+    """Each transfer's share of stolen cash, from queues that transfers empty from the front."""
+    queues, traced = {}, {}
+    events = [(step, 0, file, line, agent, money, fraud, None) for file, line, step, agent, money, fraud in cash]
+    events += [(step, 1, "", number, agent, money, None, receiver) for number, agent, step, receiver, money in set(sent)]
+    for step, kind, _, number, agent, money, fraud, _ in sorted(e for e in events if None not in (e[0], e[4], e[5]) and e[5] > 0):
+        queue = queues.setdefault(agent, [])
+        if kind == 0:
+            queue.append([money, fraud is True])
+            continue
+        while money and queue:
+            part = min(money, queue[0][0])
+            money, queue[0][0] = money - part, queue[0][0] - part
+            if queue[0][1]:
+                traced[number] = traced.get(number, 0) + part
+            if not queue[0][0]:
+                queue.pop(0)
+    return traced
+
+
+def test_stolen_cash_is_traced_as_by_plain_queues(spark):
+    rng = random.Random(8)
+    agents = ["A"] * 6 + ["B", "B ", None]
+    cents = lambda: Decimal(rng.randrange(0, 900)) / 100
+    cash = [(f"f{i % 3}", i, rng.choice([None, *range(1, 30)]), rng.choice(agents), cents(), rng.choice([True, False, False, None])) for i in range(300)]
+    sent = [(i, rng.choice(agents), rng.choice([None, *range(1, 30)]), rng.choice(["x", "y"]), cents()) for i in range(200)]
+    rows = [(f, n, step, "CASH_OUT", float(money), "C1", agent, 0.0, 0.0, fraud, False) for f, n, step, agent, money, fraud in cash]
+    rows += [("f0", 900, 1, "CASH_OUT", float("inf"), "C1", "A", 0.0, 0.0, True, False), ("f0", 901, 1, "PAYMENT", 5.0, "C1", "A", 0.0, 0.0, True, False)]
+    transfers = spark.createDataFrame(sent + sent[:9], "transfer_id long, agent string, step int, receiver string, amount decimal(20,2)")
+    got = thefts.stolen_cash_traces(spark.createDataFrame(rows, FACT).repartition(3), transfers).collect()
+    assert {r.TRANSFER_ID: r.STOLEN for r in got} == expected_traces(cash, sent) and len(got) > 40
+    assert {(r.TRANSFER_ID, r.AGENT, r.STEP, r.RECEIVER, r.AMOUNT) for r in got} <= set(sent)
+    assert thefts.stolen_cash_traces(spark.createDataFrame([], FACT), transfers).isEmpty()
