@@ -10,21 +10,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerflow.functions.calendar import day_of_step, file_day
-from ledgerflow.jobs.common import FACT_CTE, LINES_CTE, deliveries, fact, feed, lines, sql_day, sql_money_sum
+from ledgerflow.jobs.common import FACT_CTE, LINES_CTE, deliveries, fact, feed, lines, sql_cents, sql_day, sql_finite_double, sql_money_sum, txn_types
 from ledgerflow.jobs.fields import positive_amounts, with_processing_date
-from ledgerflow.jobs.quality import CHECKED_CTE, MANIFEST_RECONCILIATION_SQL
+from ledgerflow.jobs.quality import CHECKED_CTE, ERRORS_SQL, MANIFEST_RECONCILIATION_SQL
 from ledgerflow.jobs.reports import FRAUD_SUMMARY_SQL
 from ledgerflow.functions.money import cents_sum, to_money
 from ledgerflow.operators import summaries
 from ledgerflow.operators.quality import small_or_none, split_clean
 from ledgerflow.operators.typing import fact_columns, to_fact
-from ledgerflow.plans import compaction, loads
-from ledgerflow.plans.merge import BucketedTable, latest_per_key, replace_partitions, upsert
-from ledgerflow.schema import FACT_COLUMNS, RAW_FIELDS
+from ledgerflow.plans import backups, compaction, loads, repairs
+from ledgerflow.plans.merge import BucketedTable, VersionedTable, latest_per_key, replace_partitions, upsert
+from ledgerflow.schema import FACT_COLUMNS, LABEL_FIELDS, MONEY_FIELDS, RAW_FIELDS
 from ledgerflow.sources import day_files, tables, zones
 from ledgerflow.sources.feed import CSV_OPTIONS, CSV_READ_OPTIONS, read_raw_zone
 from ledgerflow.sources.workspace import ensure_checkpoint_dir, new_workspace
-from ledgerflow.streaming.arrivals import arrival_order
+from ledgerflow.streaming.arrivals import CALENDAR_START, arrival_order
 
 
 def entry_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -361,3 +361,74 @@ COMPACTED_DAYS_SQL = f"""WITH {FACT_CTE}
 SELECT CASE WHEN STEP >= 1 THEN {sql_day()} END AS DAY, CAST(count(*) AS BIGINT) AS N_ROWS,
        CAST(count(DISTINCT FILE_DAY) AS BIGINT) AS N_LOADS, {sql_money_sum('AMOUNT')} AS TOTAL_AMOUNT
 FROM fact GROUP BY 1"""
+
+
+def quarantine_repair_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the clean lines, then those in quarantine that a safe repair makes valid; report every rejected line."""
+    ws = new_workspace(spark, "quarantine_repair_reload")
+    clean, rejected = split_clean(lines(spark, data_dir))
+    tables.append_fact(to_fact(clean, at=loads.load_instant()), f"{ws}/fact")
+    quarantine = VersionedTable(spark, f"{ws}/quarantine")
+    quarantine.write(rejected)
+    return repairs.reload_repaired(quarantine, txn_types(spark, data_dir), f"{ws}/fact")
+
+
+def _repaired_label(f: str) -> str:
+    number = sql_finite_double(f)
+    return f"""CASE WHEN {f} IN ('0', '1') THEN NULL WHEN lower({f}) IN ('true', 't', 'yes', 'y') OR {number} <> 0 THEN '1'
+       WHEN lower({f}) IN ('false', 'f', 'no', 'n') OR {number} = 0 THEN '0' END"""
+
+
+_REPAIRS_SQL = {
+    "type": "CASE WHEN type NOT IN (SELECT type_code FROM txn_types) THEN (SELECT any_value(type_code) FROM txn_types WHERE type_code = upper(trim(type, E' \\t\\n\\r\\f\\v'))) END",
+    **{f: f"CASE WHEN regexp_full_match({f}, '[+-]?[0-9]{{1,3}}(,[0-9]{{3}})+([.][0-9]*)?([eE][+-]?[0-9]+)?') THEN replace({f}, ',', '') END" for f in MONEY_FIELDS},
+    **{f: _repaired_label(f) for f in LABEL_FIELDS},
+}
+_REPAIRED_FIELDS = [f for f in RAW_FIELDS if f in _REPAIRS_SQL]
+
+QUARANTINE_REPAIR_RELOAD_SQL = f"""WITH {CHECKED_CTE},
+n AS (SELECT *, {", ".join(f"{_REPAIRS_SQL[f]} AS new_{f}" for f in _REPAIRED_FIELDS)} FROM checked WHERE len(ERRORS) > 0),
+r AS (
+  SELECT * EXCLUDE (ERRORS) REPLACE ({", ".join(f"coalesce(new_{f}, {f}) AS {f}" for f in _REPAIRED_FIELDS)}),
+         list_filter([{", ".join(f"CASE WHEN new_{f} IS NOT NULL THEN '{f}' END" for f in _REPAIRED_FIELDS)}], lambda x: x IS NOT NULL) AS REPAIRED
+  FROM n
+)
+SELECT file_name AS FILE_NAME, CAST(line_no AS INTEGER) AS LINE_NO, REPAIRED, {ERRORS_SQL} AS ERRORS_LEFT FROM r"""
+
+
+def entry_dates(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each line with ENTERED: the date of its file's first delivery, or for unlisted files the one after its day.
+
+    An unlisted file without a day in its name counts as one of the day before the first.
+    """
+    first = deliveries.groupBy("file_name").agg(F.to_date(F.min("delivered_at")).alias("listed"))
+    after = F.date_add(F.lit(CALENDAR_START.date()), F.coalesce(file_day("file_name"), F.lit(0)))
+    return lines.join(first, "file_name", "left").withColumn("ENTERED", F.coalesce("listed", after)).drop("listed")
+
+
+def archive_backup_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive each date's arrivals by file day, back up the days that gained rows, and check what the backups restore."""
+    ws = new_workspace(spark, "archive_backup_restore")
+    dated = entry_dates(deliveries(spark, data_dir), lines(spark, data_dir))
+    dated.select(*fact_columns()[:-1], file_day("file_name").alias("DAY"), "ENTERED").write.partitionBy("ENTERED").parquet(f"{ws}/arrived")
+    arrived = spark.read.parquet(f"{ws}/arrived")
+    changed = arrived.groupBy("ENTERED").agg(F.collect_set("DAY").alias("days"), F.bool_or(F.col("DAY").isNull()).alias("undated")).orderBy("ENTERED")
+    instants = {}
+    for date, days, undated in changed.collect():
+        instants[date] = loads.load_instant()
+        load = arrived.where(F.col("ENTERED") == F.lit(date)).withColumn("INGESTION_TIMESTAMP", F.lit(instants[date]))
+        load.select(*FACT_COLUMNS, "DAY").write.mode("append").partitionBy("DAY").parquet(f"{ws}/archive")
+        backups.back_up(spark, f"{ws}/archive", f"{ws}/backups", date, days + [None] * undated)
+    return backups.backup_report(spark, f"{ws}/archive", f"{ws}/backups", instants)
+
+
+ARCHIVE_BACKUP_RESTORE_SQL = f"""WITH {FACT_CTE},
+d AS (SELECT file_name AS F, CAST(min(delivered_at) AS DATE) AS D FROM feed_files GROUP BY 1),
+r AS (
+  SELECT coalesce(D, DATE '2025-01-01' + coalesce(FILE_DAY, 0)) AS D, FILE_DAY AS P, count(*) AS N, sum({sql_cents('AMOUNT')}) AS M
+  FROM fact LEFT JOIN d ON F = FILE_NAME GROUP BY 1, 2
+),
+c AS (SELECT a.D, a.P, sum(b.N) AS N FROM r a JOIN r b ON a.P IS NOT DISTINCT FROM b.P AND b.D <= a.D GROUP BY 1, 2),
+t AS (SELECT a.D, sum(N) AS N, CAST(coalesce(sum(M), 0) AS DOUBLE) AS M FROM (SELECT DISTINCT D FROM r) a JOIN r b ON b.D <= a.D GROUP BY 1)
+SELECT c.D AS BACKUP_DATE, count(*) AS N_PARTITIONS, CAST(sum(c.N) AS BIGINT) AS N_COPIED, CAST(any_value(t.N) AS BIGINT) AS N_ROWS, any_value(t.M) AS TOTAL_AMOUNT
+FROM c JOIN t ON c.D = t.D GROUP BY 1"""
