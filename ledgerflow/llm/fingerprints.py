@@ -2,15 +2,16 @@
 
 A text is a tree: sections (parted by a blank line), their paragraphs (lines), and pieces
 of a paragraph, 32 characters each. A node's hash covers its children's hashes, and the
-root's covers the text. The fingerprint is one string: the root, a colon, then six hex
-digits for each piece, with ``.`` between paragraphs and ``/`` between sections. Equal
-roots mean equal texts. Otherwise the branches that differ say where the edits are.
+root's covers the text. The fingerprint is one string of the tree's four levels with colons
+between them: the root, then eight hex digits for each section, eight for each paragraph and
+six for each piece, with ``.`` between paragraphs and ``/`` between sections. Equal roots mean
+equal texts. Otherwise the branches that differ say where the edits are.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import read_documents
+from ledgerflow.llm.tables import read_documents, unused
 from ledgerflow.sources.workspace import materialize
 
 PIECE = r"(?s).{1,32}"
@@ -19,13 +20,22 @@ LEAF = "[0-9A-F]{6}"
 
 def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     """``df`` with the fingerprint of column ``text``; null counts as empty."""
+    tree_name, paragraphs_name, sections_name = (unused(df, c) for c in ("_tree", "_paragraphs", "_sections"))
     pieces = lambda p: F.transform(F.regexp_extract_all(p, F.lit(PIECE), F.lit(0)), lambda c: F.xxhash64(c))
     sections = F.split(F.coalesce(F.col(text), F.lit("")), "\n\n", -1)
     tree = F.transform(sections, lambda s: F.transform(F.split(s, "\n", -1), pieces))
-    root = F.xxhash64(F.transform("_tree", lambda s: F.xxhash64(F.transform(s, lambda p: F.xxhash64(F.size(p), p)))), F.size("_tree"))
-    digits = lambda p: F.array_join(F.transform(p, lambda h: F.right(F.concat(F.lit("00000"), F.hex(h)), F.lit(6))), "")
-    leaves = F.array_join(F.transform("_tree", lambda s: F.array_join(F.transform(s, digits), ".")), "/")
-    return df.withColumn("_tree", tree).withColumn(name, F.concat_ws(":", F.lpad(F.hex(root), 16, "0"), leaves)).drop("_tree")
+    paragraphs = F.transform(tree_name, lambda s: F.transform(s, lambda p: F.xxhash64(F.size(p), p)))
+    hashes = F.transform(paragraphs_name, lambda s: F.xxhash64(s))
+    digits = lambda h, n: F.right(F.concat(F.lit("0" * (n - 1)), F.hex(h)), F.lit(n))
+    joined = lambda nodes, n, by: F.array_join(F.transform(nodes, lambda h: digits(h, n)), by)
+    levels = [
+        F.lpad(F.hex(F.xxhash64(sections_name, F.size(tree_name))), 16, "0"),
+        joined(sections_name, 8, "/"),
+        F.array_join(F.transform(paragraphs_name, lambda s: joined(s, 8, ".")), "/"),
+        F.array_join(F.transform(tree_name, lambda s: F.array_join(F.transform(s, lambda p: joined(p, 6, "")), ".")), "/"),
+    ]
+    df = df.withColumn(tree_name, tree).withColumn(paragraphs_name, paragraphs).withColumn(sections_name, hashes)
+    return df.withColumn(name, F.concat_ws(":", *levels)).drop(tree_name, paragraphs_name, sections_name)
 
 
 def _leaves(fingerprint: Column) -> Column:
@@ -40,14 +50,22 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def changed_paragraphs(a: Column, b: Column) -> Column:
-    """Numbers (from 1) of the paragraphs of ``b`` that ``a`` doesn't have at the same place.
+    """Numbers (from 1, through all sections) of the paragraphs of ``b`` that were edited or added since ``a``.
 
-    Paragraphs count through all sections. Descends only where the roots differ.
+    Follows only branches that differ: no section that both have, and in the others no paragraph that
+    one of the other text's differing sections has. So paragraphs that moved or came a second time
+    aren't reported. With the fingerprints exchanged, it gives the paragraphs that ``a`` lost.
     """
-    lines = lambda f: F.split(F.substring_index(f, ":", -1), "[./]", -1)
-    numbered = F.arrays_zip(lines(a).alias("old"), lines(b).alias("new"), F.sequence(F.lit(1), F.greatest(F.size(lines(a)), F.size(lines(b)))).alias("at"))
-    moved = F.filter(numbered, lambda p: ~p["old"].eqNullSafe(p["new"]))
-    return F.when(a == b, F.array().cast("array<int>")).otherwise(F.transform(moved, lambda p: p["at"]))
+    level = lambda f, n: F.split_part(f, F.lit(":"), F.lit(n))
+    sections = lambda f: F.arrays_zip(F.split(level(f, 2), "/", -1).alias("hash"), F.split(level(f, 3), "/", -1).alias("of"))
+    old_hashes, new_hashes = F.split(level(a, 2), "/", -1), F.split(level(b, 2), "/", -1)
+    lost = F.filter(sections(a), lambda s: ~F.array_contains(new_hashes, s["hash"]))
+    known = F.flatten(F.transform(lost, lambda s: F.split(s["of"], "[.]", -1)))
+    opened = F.transform(
+        sections(b), lambda s: F.transform(F.split(s["of"], "[.]", -1), lambda p: ~F.array_contains(old_hashes, s["hash"]) & ~F.array_contains(known, p))
+    )
+    numbered = F.transform(F.flatten(opened), lambda new, i: F.when(new, i + 1))
+    return F.when(a == b, F.array().cast("array<int>")).otherwise(F.array_compact(numbered))
 
 
 def with_next(docs: DataFrame, columns: list[str], buckets: int | None = None) -> DataFrame:

@@ -3,6 +3,7 @@ import math
 
 import numpy as np
 import pytest
+import xxhash
 from corpus import corpus, in_order, odd_corpora
 from pyspark.sql import functions as F
 
@@ -108,3 +109,40 @@ def test_fingerprints_locate_an_edited_paragraph(spark):
     df = fingerprints.with_fingerprint(fingerprints.with_fingerprint(df, "a", "x"), "b", "y")
     got = df.select(fingerprints.changed_paragraphs(F.col("x"), F.col("y")).alias("at")).collect()
     assert [r.at for r in got] == [[3], []]
+
+
+def test_an_added_paragraph_is_reported_alone(spark):
+    old = "one\ntwo\n\nthree\nfour\n\nfive"
+    news = [old.replace("three", "new\nthree"), old.replace("\n\nfive", "\n\nnew\n\nfive"), old.replace("two", "2"), "new\n\n" + old, old.replace("\nfour", ""), ""]
+    df = spark.createDataFrame([(i, old, new) for i, new in enumerate(news)], "i int, a string, b string")
+    df = fingerprints.with_fingerprint(fingerprints.with_fingerprint(df, "a", "x"), "b", "y")
+    got = df.orderBy("i").select(fingerprints.changed_paragraphs(F.col("x"), F.col("y")), fingerprints.changed_paragraphs(F.col("y"), F.col("x"))).collect()
+    assert [tuple(r) for r in got] == [([3], []), ([5], []), ([2], [2]), ([1], []), ([], [4]), ([1], [1, 2, 3, 4, 5])]
+
+
+def merkle_root(text: str) -> tuple[str, list[str]]:
+    """The root and the section hashes of a text, from one hash after another."""
+
+    def chained(values, sizes=()):
+        h = 42
+        for v, n in [(v, 8) for v in values] + [(v, 4) for v in sizes]:
+            h = xxhash.xxh64_intdigest((v % 2 ** (8 * n)).to_bytes(n, "little"), h)
+        return h
+
+    def paragraph(line):
+        pieces = [xxhash.xxh64_intdigest(line[k : k + 32].encode(), 42) for k in range(0, len(line), 32)]
+        h = xxhash.xxh64_intdigest(len(pieces).to_bytes(4, "little"), 42)
+        for p in pieces:
+            h = xxhash.xxh64_intdigest(p.to_bytes(8, "little"), h)
+        return h
+
+    sections = [chained(paragraph(line) for line in s.split("\n")) for s in text.split("\n\n")]
+    return f"{chained(sections, [len(sections)]):016X}", [f"{h % 2**32:08X}" for h in sections]
+
+
+def test_roots_cover_all_levels_of_the_tree(spark):
+    texts = ["", "a", "one\ntwo\n\nthree 漢字 😀\n", "\n\n\n", "x" * 100 + "\n" + "y" * 32]
+    df = fingerprints.with_fingerprint(spark.createDataFrame([(t, "kept") for t in texts], "text string, _tree string"), "text", "f")
+    for row in df.collect():
+        root, sections = merkle_root(row.text)
+        assert row.f.split(":")[:2] == [root, "/".join(sections)] and row._tree == "kept"
