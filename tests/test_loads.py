@@ -47,6 +47,14 @@ def test_reload_appends_only_missing_rows_and_is_idempotent(spark, small, tmp_pa
     assert again.count() == 0
 
 
+def test_rows_are_compared_as_often_as_they_occur(spark):
+    schema = ", ".join(f"{c} {'int' if c == 'STEP' else 'string'}" for c in PAYLOAD_COLUMNS)
+    rows = lambda *steps: spark.createDataFrame([tuple(s if c == "STEP" else None for c in PAYLOAD_COLUMNS) for s in steps], schema)
+    new = loads.new_rows(rows(1, 1, 1, None, None, 2**31 - 1, 9), rows(1, 5, 5, None, 9, 9))
+    assert sorted((r.STEP or 0) for r in new.collect()) == [0, 1, 1, 2**31 - 1]
+    assert loads.new_rows(rows(None), rows(None, 3)).isEmpty() and loads.new_rows(rows(), rows(3)).isEmpty()
+
+
 def test_process_day_fails_without_files(spark, small, tmp_path):
     raw, sink = str(tmp_path / "raw"), str(tmp_path / "fact")
     zones.land_raw(common.feed(spark, small), raw, days=[1])
