@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.schema import RAW_FIELDS
-from ledgerflow.sources.feed import read_raw_strings, read_raw_zone, read_transactions
+from ledgerflow.sources.feed import distinct_lines, read_raw_strings, read_raw_zone, read_transactions, split_copies
 from ledgerflow.sources.tables import append_fact, export_csv, resize
 from ledgerflow.sources.zones import land_raw, raw_manifest
 
@@ -86,3 +86,15 @@ def test_resize_keeps_rows_and_bounds_files(spark, tmp_path):
     assert back.count() == 1000 and back.agg(F.sum("x")).first()[0] == df.agg(F.sum("x")).first()[0]
     with pytest.raises(ValueError):
         resize(df, 0)
+
+
+def test_only_files_with_copies_are_gathered(spark):
+    """Made-up lines: file a came twice, b has gaps and a line number beyond one word of bits, c repeats one line only."""
+    numbers = {"a": [2, 3, 2, 3], "b": [2, 66, 130, 3], "c": [2, 3, 4, 4]}
+    rows = [(f, n, *["x"] * len(RAW_FIELDS)) for f, ns in numbers.items() for n in ns]
+    lines = spark.createDataFrame(rows, LINE)
+    single, copied = split_copies(lines)
+    assert sorted(r.line_no for r in single.collect()) == [2, 3, 66, 130]
+    assert {r.file_name for r in copied.collect()} == {"a", "c"}
+    kept = sorted((r.file_name, r.line_no) for r in distinct_lines(lines).collect())
+    assert kept == sorted({(f, n) for f, ns in numbers.items() for n in ns})
