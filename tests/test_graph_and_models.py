@@ -133,6 +133,26 @@ def test_classifier_quality_on_held_out_days(spark, data_root):
     assert GBTClassificationModel.load(path).numFeatures == len(models.FEATURE_COLUMNS)
 
 
+def test_equal_examples_train_once_with_their_number(spark, data_root):
+    rows = models.model_rows(common.fact(spark, f"{data_root}/sf0.01", lineage=True))
+    examples = models.weighted_examples(rows).cache()
+    assert examples.agg(F.sum("WEIGHT")).first()[0] == rows.count() > 2 * examples.count()
+    assert examples.where("LABEL = 1").agg(F.sum("WEIGHT")).first()[0] == rows.where("LABEL = 1").count()
+    assert examples.select("_x_LOG_AMOUNT").distinct().count() <= models.BINS
+
+
+def test_profiles_count_hours_of_day(spark):
+    """Made-up payments of one account, in three different hours of two days, and one without a step."""
+    steps = [1, 25, 2, 24, None]
+    rows = [("PAYMENT", "C1", f"M{i % 2}", 5.0, 5.0, 0.0, 0.0, 0.0, s) for i, s in enumerate(steps)]
+    schema = ("TYPE string, NAME_ORIG string, NAME_DEST string, AMOUNT double, OLD_BALANCE_ORIG double, NEW_BALANCE_ORIG double, "
+              "OLD_BALANCE_DEST double, NEW_BALANCE_DEST double, STEP int")
+    profiles = models.account_profiles(spark.createDataFrame(rows, schema))
+    (r,) = profiles.collect()
+    assert (r.N_TXN, r.N_DEST, r.N_HOURS, r.SHARE_DRAINED) == (5, 2, 3, 1)
+    assert "Join" not in profiles._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_planted_outlier_scores_highest(spark):
     # Made-up payments of about 100 from many accounts, and one of a million.
     rng = np.random.default_rng(5)
