@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.parse import finite
 from ledgerflow.operators.components import smallest_reachable
 from ledgerflow.plans.merge import BucketedTable, VersionedTable
-from ledgerflow.sources.workspace import new_workspace
+from ledgerflow.sources.workspace import materialize, new_workspace
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -96,54 +96,56 @@ def pagerank(
 ) -> DataFrame:
     """Weighted PageRank with dangling mass spread evenly; ACCOUNT and RANK, ranks summing to 1.
 
-    Iterates until the ranks change by less than ``tolerance`` in total (L1).
-    Ranks are cached between iterations and checkpointed every
-    ``checkpoint_every`` iterations, so a lost executor recomputes at most that
-    many iterations.
+    Spreading the dangling mass evenly scales all ranks alike. So the scores solved for are
+    1 + ``damping`` * inflow, and they are scaled to ranks at the end. An account that nobody pays
+    always has score 1, and one that pays nobody changes no other score. Iterations therefore follow
+    only the edges between accounts that both receive and pay, until the ranks change by less
+    than ``tolerance`` in total (L1). Their scores are cached between iterations and checkpointed every
+    ``checkpoint_every`` iterations, so a lost executor recomputes at most that many.
 
-    The normalised edges are laid out once by ``SourceSpreadEdges``, and the cached
-    ranks stay hash-partitioned on the account, so an iteration joins them in
-    place and shuffles only the partial sums per destination, not the edges.
+    These edges are laid out once by ``SourceSpreadEdges``, and the cached scores stay
+    hash-partitioned on the account, so an iteration joins them in place and shuffles only the
+    partial sums per destination, not the edges.
     """
-    edges, held = _cut(edges), None
+    edges = materialize(edges, "pagerank-edges")
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    norm = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
-    laid_out = SourceSpreadEdges(norm, "src", "dst", "pagerank", buckets)
-    nodes = edges.select(F.col("src").alias("ACCOUNT")).unionByName(edges.select(F.col("dst").alias("ACCOUNT"))).distinct()
-    has_out = out_w.select(F.col("src").alias("ACCOUNT"), F.lit(True).alias("HAS_OUT"))
-    nodes = _cut(nodes.join(has_out, "ACCOUNT", "left").select("ACCOUNT", F.coalesce("HAS_OUT", F.lit(False)).alias("HAS_OUT")))
-    n = nodes.count()
-    ranks = _cut(nodes.withColumn("RANK", F.lit(1.0 / n)))
-    dangling = ranks.where(~F.col("HAS_OUT")).agg(F.sum("RANK")).first()[0] or 0.0
+    fed = edges.select(F.col("dst").alias("src"), F.lit(True).alias("fed")).distinct()
+    norm = edges.join(out_w, "src").join(fed, "src", "left")
+    norm = materialize(norm.select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"), F.coalesce("fed", F.lit(False)).alias("fed")), "pagerank-shares")
+    unfed_share = F.coalesce(F.sum(F.when(~F.col("fed"), F.col("p"))), F.lit(0.0))
+    base = materialize(norm.groupBy(F.col("dst").alias("ACCOUNT")).agg((1 + damping * unfed_share).alias("BASE")), "pagerank-base")
+    unfed = norm.where(~F.col("fed")).select(F.col("src").alias("ACCOUNT")).distinct()
+    n = base.count() + unfed.count()
+    passing = norm.where("fed").select("src", "dst", "p")
+    between = passing.select(F.col("src").alias("ACCOUNT")).distinct()
+    laid_out = SourceSpreadEdges(passing.join(between.withColumnRenamed("ACCOUNT", "dst"), "dst", "left_semi"), "src", "dst", "pagerank", buckets)
+    scores, held = _cut(base.join(between, "ACCOUNT", "left_semi").withColumn("SCORE", F.col("BASE"))), None
+
+    def with_inflow(accounts: DataFrame, messages: DataFrame) -> DataFrame:
+        flow = messages.groupBy(F.col("dst").alias("ACCOUNT")).agg(F.sum(F.col("SCORE") * F.col("p")).alias("IN"))
+        return accounts.join(flow, "ACCOUNT", "left").withColumn("NEW", F.col("BASE") + damping * F.coalesce("IN", F.lit(0.0)))
+
     for it in range(max_iterations):
-        messages = laid_out.join(ranks.select(F.col("ACCOUNT").alias("src"), "RANK"))
-        flow = messages.groupBy(F.col("dst").alias("ACCOUNT")).agg(F.sum(F.col("RANK") * F.col("p")).alias("IN"))
-        base = (1.0 - damping) / n + damping * dangling / n
-        new = ranks.join(flow, "ACCOUNT", "left").select(
-            "ACCOUNT",
-            "HAS_OUT",
-            F.col("RANK").alias("OLD"),
-            (F.lit(base) + F.lit(damping) * F.coalesce(F.col("IN"), F.lit(0.0))).alias("RANK"),
-        )
+        new = with_inflow(scores, laid_out.join(scores.select(F.col("ACCOUNT").alias("src"), "SCORE")))
+        new = new.select("ACCOUNT", "BASE", F.col("SCORE").alias("OLD"), F.col("NEW").alias("SCORE"))
         cut = it % checkpoint_every == checkpoint_every - 1
         new = _cut(new) if cut else new.cache()
-        stats = new.agg(
-            F.sum(F.abs(F.col("RANK") - F.col("OLD"))).alias("delta"),
-            F.sum(F.when(~F.col("HAS_OUT"), F.col("RANK"))).alias("dangling"),
-        ).first()
+        delta = new.agg(F.sum(F.abs(F.col("SCORE") - F.col("OLD")))).first()[0] or 0.0
         if held is not None:
             held.unpersist()
         held = None if cut else new
-        ranks = new.drop("OLD")
-        dangling = stats["dangling"] or 0.0
-        if stats["delta"] < tolerance:
+        scores = new.drop("OLD")
+        # Accounts that only receive change by at most ``damping`` times as much again.
+        if delta * (1 + damping) < tolerance * n:
             break
     else:
         raise RuntimeError("PageRank did not converge")
-    ranks = _cut(ranks.select("ACCOUNT", "RANK"))
+    last = with_inflow(base, passing.join(scores.select(F.col("ACCOUNT").alias("src"), "SCORE"), "src"))
+    ranks = materialize(last.select("ACCOUNT", "NEW").unionByName(unfed.withColumn("NEW", F.lit(1.0))), "pagerank-scores")
     if held is not None:
         held.unpersist()
-    return ranks
+    total = ranks.agg(F.sum("NEW")).first()[0]
+    return ranks.select("ACCOUNT", (F.col("NEW") / F.lit(total)).alias("RANK"))
 
 
 def reach_within_hops(fact: DataFrame, hops: int = 3) -> DataFrame:

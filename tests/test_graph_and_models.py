@@ -65,6 +65,15 @@ def test_pagerank_matches_power_iteration(spark):
     assert sum(got.values()) == pytest.approx(1.0, abs=1e-9)
 
 
+def test_pagerank_ends_with_the_longest_path(spark):
+    """A made-up chain of payments without a way back: ranks are final once they have passed along it."""
+    edges = spark.createDataFrame([("A", "B", 1.0), ("B", "C", 2.0), ("C", "D", 1.0), ("E", "D", 3.0)], "src string, dst string, w double")
+    got = {r.ACCOUNT: r.RANK for r in graph.pagerank(edges, max_iterations=4).collect()}
+    scores = {"A": 1.0, "E": 1.0, "B": 1.85, "C": 1 + 0.85 * 1.85}
+    scores["D"] = 1 + 0.85 * (scores["C"] + 1)
+    assert got == pytest.approx({a: s / sum(scores.values()) for a, s in scores.items()})
+
+
 def test_reach_respects_time_order(spark):
     rows = [("F", "A", "TRANSFER", 5.0, 10, True), ("A", "B", "TRANSFER", 5.0, 12, False),
             ("A", "C", "TRANSFER", 5.0, 9, False), ("B", "D", "CASH_OUT", 5.0, 13, False),
