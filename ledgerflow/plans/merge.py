@@ -13,6 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.sources.tables import STORED
+
 
 class VersionedTable:
     """A Parquet table under ``root`` whose current content is its newest version folder."""
@@ -29,7 +31,7 @@ class VersionedTable:
 
     def write(self, df: DataFrame) -> None:
         path = f"{self.root}/v-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").options(**STORED).parquet(path)
         self.version = path
 
 
@@ -62,7 +64,7 @@ class BucketedTable(VersionedTable):
             df.write.mode("errorifexists")
             .bucketBy(self.buckets, *self.keys)
             .sortBy(*self.keys)
-            .option("path", path)
+            .options(path=path, **STORED)
             .saveAsTable(name)
         )
         if self.name is not None:
@@ -100,7 +102,7 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     (
         df.hint("rebalance", partition_col)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .options(partitionOverwriteMode="dynamic", **STORED)
         .partitionBy(partition_col)
         .parquet(path)
     )
