@@ -7,7 +7,7 @@ least ``percent`` of their union are linked, and linked documents form groups.
    gives one band key. Only ``BITS`` bits of each mixed minimum are kept, packed in longs.
 2. Equal sets collapse to one representative.
 3. Within each band key, everyone is compared with the smallest member, and those unlike it with
-   the smallest among themselves. Counting equal lanes of the packed bits, corrected for lanes
+   ever more of themselves. Counting equal lanes of the packed bits, corrected for lanes
    equal by chance, estimates the similarity. Pairs that are at least remotely alike (``ALIKE``)
    connect into clusters.
 4. A cluster's full sets meet in one task, or in one task for every two blocks if the cluster
@@ -35,6 +35,7 @@ from ledgerflow.sources.workspace import materialize
 BANDS, ROWS, BITS = 48, 6, 2
 LANES = BANDS * ROWS
 ALIKE = 0.3
+MORE = 16
 BLOCK = 2_000_000
 LOW_LANES = 0x5555555555555555
 SET_KEY = ["set_sum", "set_xor", "n_shingles"]
@@ -148,19 +149,31 @@ def _alike(sets: DataFrame) -> DataFrame:
     """Pairs (a, b) that connect all documents with a common band key that are at least remotely alike.
 
     Everyone is compared with the smallest member of each key. Those unlike it are compared again with
-    the smallest among themselves, until none are left.
+    ``MORE`` of themselves, then with ``MORE`` times as many, until none are left. So the rounds grow
+    with the logarithm of the number of documents that share a key without being alike.
     """
-    keys, found = sets.select("rep", F.explode("bands").alias("key")), []
+    keys, found, many = sets.select("rep", F.explode("bands").alias("key")), [], 1
     x = sets.select(F.col("rep").alias("hub"), F.col("bits").alias("x"))
     y = sets.select("rep", F.col("bits").alias("y"))
     while True:
-        hubs = keys.groupBy("key").agg(F.min("rep").alias("hub"), F.count(F.lit(1)).alias("members")).where("members > 1")
-        spokes = materialize(keys.join(hubs, "key").where("rep != hub").select("key", "rep", "hub"), "near-spokes")
+        if many == 1:
+            hubs = keys.groupBy("key").agg(F.min("rep").alias("hub"), F.count(F.lit(1)).alias("members")).where("members > 1")
+            spokes = keys.join(hubs, "key").where("rep != hub")
+        else:
+            hubs = keys.groupBy("key", F.pmod(F.xxhash64("rep"), F.lit(many)).alias("slot")).agg(F.min("rep").alias("hub"))
+            spokes = keys.join(hubs, "key")  # hubs are compared with themselves too, so none is left
+        spokes = materialize(spokes.select("key", "rep", "hub"), "near-spokes")
         pairs = spokes.select("rep", "hub").distinct().join(y, "rep").join(x, "hub")
         found.append(materialize(pairs.where(estimated_similarity(F.col("x"), F.col("y")) >= ALIKE).select("hub", "rep"), "near-alike"))
-        keys = materialize(spokes.join(found[-1], ["rep", "hub"], "left_anti").select("rep", "key"), "near-unlike")
+        if many == 1:
+            left = spokes.join(found[-1], ["rep", "hub"], "left_anti").select("rep", "key")
+        else:
+            met = found[-1].withColumn("met", F.lit(1))
+            left = spokes.join(met, ["rep", "hub"], "left").groupBy("rep", "key").agg(F.count("met").alias("n")).where("n = 0").select("rep", "key")
+        keys = materialize(left, "near-unlike")
         if keys.isEmpty():
-            return reduce(DataFrame.unionByName, found).select(F.col("hub").alias("a"), F.col("rep").alias("b"))
+            return reduce(DataFrame.unionByName, found).where("hub != rep").select(F.col("hub").alias("a"), F.col("rep").alias("b"))
+        many *= MORE
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

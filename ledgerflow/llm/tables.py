@@ -33,7 +33,7 @@ def id_bits(rows: DataFrame, key: str) -> tuple[Callable[[Column], Column], np.n
     bits = np.zeros(size // 8, np.uint8)
     marked = rows.select((cell(F.col(key)) + 1).alias("cell"))  # Spark's bit maps count from 1
     parts = marked.groupBy(F.bitmap_bucket_number("cell").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bits"))
-    for row in parts.toLocalIterator():
+    for row in parts.coalesce(max(1, size >> 27)).toLocalIterator():  # one job for each 16 MB
         part = np.frombuffer(row["bits"], np.uint8)
         bits[(row["part"] - 1) * len(part) : row["part"] * len(part)] = part
     return cell, bits

@@ -169,3 +169,15 @@ def test_sketches_have_as_many_cells_a_byte_at_any_size():
     for size in (0, 10**6, 10**9, 10**11, 10**14):
         power, parts = substrings.sketch_plan(size)
         assert parts * 2**power * 4 >= size and 2**power <= substrings.MOST_CELLS
+
+
+def test_texts_that_share_a_key_without_being_alike_take_few_rounds(spark, monkeypatch):
+    rng = np.random.default_rng(1)
+    bits = rng.integers(-(2**63), 2**63, (60, near_dedup.LANES * near_dedup.BITS // 64)).tolist()
+    rows = [(i, [7], bits[i % 60]) for i in range(120)]  # each text has one other like it
+    rounds = []
+    written = near_dedup.materialize
+    monkeypatch.setattr(near_dedup, "materialize", lambda df, job: rounds.append(job) or written(df, job))
+    pairs = near_dedup._alike(spark.createDataFrame(rows, "rep long, bands array<long>, bits array<long>"))
+    assert {tuple(sorted(p)) for p in pairs.collect()} == {(i, i + 60) for i in range(60)}
+    assert rounds.count("near-unlike") <= 5
