@@ -186,3 +186,9 @@ def test_clusters_cover_every_origin(spark, data_root):
     assert clusters.count() == origins.select("NAME_ORIG").distinct().count()
     assert clusters.agg(F.sum("N_TXN")).first()[0] == origins.count()
     assert {r.CLUSTER for r in clusters.select("CLUSTER").distinct().collect()} <= set(range(4))
+
+
+def test_anomaly_scores_move_no_balances_or_keys_to_the_accounts(spark, data_root):
+    plan = model_jobs.unsupervised_anomaly_scores(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    after_joins = plan.split("Join")[0]
+    assert "md5" in after_joins and "BALANCE_ORIG" not in after_joins and "BALANCE_DEST" not in after_joins
