@@ -64,6 +64,22 @@ def test_raw_zone_keeps_text_and_replaces_only_landed_days(spark, tmp_path):
     assert manifest[1].N_FILES == 1 and manifest[1].N_ROWS == 1 and manifest[1].N_BYTES > 0
 
 
+def test_landing_moves_only_lines_of_files_with_copies(spark, tmp_path):
+    name = F.format_string("mm_00001_day%02d.csv", F.col("id") % 2 + 1)
+    lines = spark.range(0, 80, 1, 4).select(name.alias("file_name"), F.col("id").cast("int").alias("line_no"), *[F.lit("1").alias(f) for f in RAW_FIELDS])
+    files = lambda root, day: [f for f in os.listdir(f"{root}/DAY={day}") if f.endswith(".csv.gz")]
+    once, twice = str(tmp_path / "once"), str(tmp_path / "twice")
+    setting = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    land_raw(lines, once)
+    assert len(files(once, 1)) == len(files(once, 2)) == 4  # one of each task that read lines of the day
+    again = lines.where("file_name like '%day02.csv'")
+    land_raw(lines.union(again), twice)
+    assert len(files(twice, 1)) == 4 and len(files(twice, 2)) == 1
+    for root in (once, twice):
+        assert sorted(r.LINE_NO for r in read_raw_zone(spark, root).collect()) == list(range(80))
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == setting
+
+
 def test_append_twice_and_export_overwrite(spark, tmp_path):
     df = spark.createDataFrame([(1, "a")], "k int, v string")
     target = str(tmp_path / "t")
